@@ -18,9 +18,12 @@ from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.operators import features as feat
+from churnwise.operators import profiling as prof
+from churnwise.operators import transactions as txn
 from churnwise.session import new_output_dir
 from churnwise.sources import sinks
-from churnwise.sources.tables import read_order_tables
+from churnwise.sources.schemas import ORDER_TABLES
+from churnwise.sources.tables import read_clean, read_order_tables, read_table
 
 # As-of time of the point-in-time feature jobs.
 FEATURES_AS_OF = dt.datetime(2023, 7, 1, 0, 0, 0)
@@ -89,3 +92,146 @@ def baseline_training_table(spark: SparkSession, data_dir: str,
                             cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """The simple baseline churn table."""
     return feat.baseline_table(read_order_tables(spark, data_dir), cfg)
+
+
+# ---------------------------------------------------------------------------
+# Profiles of the raw tables
+# ---------------------------------------------------------------------------
+
+
+
+def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in ORDER_TABLES}
+
+
+def _order_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return txn.order_view(read_clean(spark, data_dir, "shop_orders"), read_clean(spark, data_dir, "buyers"))
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts and column names of each raw order table."""
+    return prof.table_shapes(_stored_tables(spark, data_dir))
+
+
+def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and percentage of every raw-table column that has nulls."""
+    return prof.missing_profile(_stored_tables(spark, data_dir))
+
+
+def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-null values of every raw-table column."""
+    return prof.cardinality_profile(_stored_tables(spark, data_dir))
+
+
+def approx_cardinality_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Sketch-estimated distinct values of every raw-table column (bounded memory)."""
+    return prof.cardinality_profile(_stored_tables(spark, data_dir), approx_rsd=rsd)
+
+
+def order_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase over all orders and the whole days between."""
+    return prof.order_time_range(txn.timed_orders(read_clean(spark, data_dir, "shop_orders")))
+
+
+def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per calendar month of purchase."""
+    return prof.monthly_orders(txn.timed_orders(read_clean(spark, data_dir, "shop_orders")))
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total orders, distinct people and mean orders per person."""
+    return prof.customer_order_summary(_order_view(spark, data_dir))
+
+
+def order_frequency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """People per order count, for the ten smallest counts."""
+    return prof.order_frequency(_order_view(spark, data_dir), k)
+
+
+def repeat_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of one-time and repeat customers."""
+    return prof.repeat_share(_order_view(spark, data_dir))
+
+
+def top_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The states with the most orders and the number of distinct states."""
+    return prof.top_states(_order_view(spark, data_dir), k)
+
+
+def top_categories(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The categories with the most order lines, plus distinct and missing counts."""
+    items = txn.item_view(read_clean(spark, data_dir, "order_lines"),
+                          read_clean(spark, data_dir, "product_catalog"))
+    return prof.top_categories(items, k)
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of payments per payment type."""
+    return prof.payment_mix(read_clean(spark, data_dir, "order_payments"))
+
+
+def repeat_customer_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from first to last purchase of people with more than one timed order."""
+    return prof.repeat_customer_span(_order_view(spark, data_dir))
+
+
+def _describe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    pays = prof.long_values(read_clean(spark, data_dir, "order_payments"), ["payment_value"])
+    lines = prof.long_values(read_clean(spark, data_dir, "order_lines"), ["price", "freight_value"])
+    span = prof.long_values(prof.repeat_customer_span(_order_view(spark, data_dir)), ["days_between"])
+    return pays.unionByName(lines).unionByName(span)
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of payment, price, freight and span."""
+    return prof.describe_values(_describe_inputs(spark, data_dir))
+
+
+def approx_describe_numeric(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """As ``describe_numeric`` with quartiles from a bounded-memory quantile sketch."""
+    return prof.describe_values(_describe_inputs(spark, data_dir), approx_accuracy=accuracy)
+
+
+def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Fifty equal-width bins over payment value, price and freight."""
+    pays = prof.long_values(read_clean(spark, data_dir, "order_payments"), ["payment_value"])
+    lines = prof.long_values(read_clean(spark, data_dir, "order_lines"), ["price", "freight_value"])
+    return prof.value_histogram(pays.unionByName(lines), bins)
+
+
+def _all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return txn.build_transactions(read_order_tables(spark, data_dir))
+
+
+def most_dormant_customers(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The person whose latest purchase is the oldest."""
+    return prof.most_dormant_customers(_all_transactions(spark, data_dir), k)
+
+
+def customer_history(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """All transaction rows of the most dormant customer, as the scorer receives them."""
+    tx = _all_transactions(spark, data_dir)
+    people = prof.most_dormant_customers(tx, k)
+    return txn.flat_transactions(txn.customer_history(tx, people))
+
+
+def preview_transactions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ten transaction rows in a fixed total order."""
+    tx = txn.flat_transactions(_all_transactions(spark, data_dir))
+    first = ["order_purchase_timestamp", "order_id", "order_item_id", "payment_type"]
+    rest = [c for c in tx.columns if c not in first]
+    order = [F.col(c).asc_nulls_last() for c in first + rest]
+    return prof.preview(tx, order, n)
+
+
+def sample_customers(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """People of a seeded uniform draw of five transaction rows."""
+    return txn.sample_transaction_people(_all_transactions(spark, data_dir), n, seed)
+
+
+def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase-time text and its parsed timestamp (null when unparseable)."""
+    orders = read_clean(spark, data_dir, "shop_orders")
+    return txn.timed_orders(orders).select(
+        "order_id", F.col("order_purchase_timestamp").alias("purchase_text"),
+        F.col(txn.T_COL).alias("purchase_time"))

@@ -60,6 +60,10 @@ def duck001(sf001):
 
 
 def _norm(v):
+    import pandas as pd
+
+    if v is pd.NaT:
+        return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, float) and math.isnan(v):

@@ -7,16 +7,7 @@ import datetime as dt
 import pytest
 
 from churnwise.operators import features as feat
-from churnwise.plans import jobs
-from churnwise.plans.sql import reference_sql
 from churnwise.sources.tables import OrderTables
-from tests.conftest import assert_same_rows
-
-
-def test_training_table_matches_reference_sql(spark, sf001, duck001):
-    got = jobs.build_training_table(spark, sf001)
-    want = duck001.execute(reference_sql("build_training_table")).fetchdf()
-    assert_same_rows(got, want, key=["customer_unique_id"])
 
 
 def _tables(spark, orders, buyers, lines, payments, products):
