@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
+from churnwise.operators import evaluation as ev
 from churnwise.operators import features as feat
 from churnwise.operators import profiling as prof
 from churnwise.operators import transactions as txn
@@ -235,3 +236,59 @@ def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return txn.timed_orders(orders).select(
         "order_id", F.col("order_purchase_timestamp").alias("purchase_text"),
         F.col(txn.T_COL).alias("purchase_time"))
+
+
+# ---------------------------------------------------------------------------
+# Evaluation of a fixed churn score on the labelled table
+# ---------------------------------------------------------------------------
+
+
+def fixed_score_table(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The labelled table scored by recency: score = Recency / 180, churn when Recency > 90.
+
+    A transparent rule that needs no model, used to check the evaluation jobs.
+    """
+    table = labelled_table(spark, data_dir, cfg)
+    return ev.scored_view(table, "is_churn", F.col("Recency") / F.lit(180.0),
+                          (F.col("Recency") > 90).cast("int"))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall and F1 of the recency score."""
+    return ev.classification_metrics(fixed_score_table(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per actual and predicted class of the recency score."""
+    return ev.confusion_matrix(fixed_score_table(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of the recency score."""
+    return ev.roc_auc(fixed_score_table(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the recency score, collinear points dropped."""
+    return ev.roc_curve(fixed_score_table(spark, data_dir))
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the recency score at each distinct threshold."""
+    return ev.pr_curve(fixed_score_table(spark, data_dir))
+
+
+def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False positives and negatives of the recency score per customer state."""
+    return ev.error_analysis(fixed_score_table(spark, data_dir), "customer_state")
+
+
+def campaign_roi(spark: SparkSession, data_dir: str, cost: float = 10.0, value: float = 200.0,
+                 success: float = 0.3) -> DataFrame:
+    """Profit of a retention campaign contacting the customers the recency score flags."""
+    return ev.campaign_roi(fixed_score_table(spark, data_dir), cost, value, success)
+
+
+def churn_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of churners and non-churners in the labelled table."""
+    return ev.class_balance(labelled_table(spark, data_dir))

@@ -20,6 +20,11 @@ KEYS = {
     "value_histogram": ["column_name", "bin"],
     "describe_numeric": ["column_name"],
     "monthly_orders": ["year_month"],
+    "error_analysis": ["customer_state"],
+    "pr_curve": ["threshold"],
+    "roc_curve": ["point"],
+    "confusion_matrix": ["actual", "predicted"],
+    "churn_class_balance": ["is_churn"],
 }
 
 
