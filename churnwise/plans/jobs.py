@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.operators import evaluation as ev
 from churnwise.operators import features as feat
+from churnwise.operators import monitoring as mon
 from churnwise.operators import profiling as prof
 from churnwise.operators import transactions as txn
 from churnwise.session import new_output_dir
@@ -292,3 +293,113 @@ def campaign_roi(spark: SparkSession, data_dir: str, cost: float = 10.0, value:
 def churn_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of churners and non-churners in the labelled table."""
     return ev.class_balance(labelled_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Monitoring of served predictions
+# ---------------------------------------------------------------------------
+
+# Training and evaluation times of the retraining decision.
+TRAINED_AT = dt.datetime(2023, 3, 1, 0, 0, 0)
+DECISION_TIME = dt.datetime(2023, 12, 31, 0, 0, 0)
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_clean(spark, data_dir, "prediction_log")
+
+
+def _ok_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mon.ok_predictions(_log(spark, data_dir))
+
+
+def risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interface risk band, verdict and action of each served prediction."""
+    banded = mon.risk_levels(_ok_log(spark, data_dir))
+    return banded.select("prediction_id", "customer_unique_id", "churn_probability",
+                         "risk_level", "prediction_label", "action")
+
+
+def probability_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served predictions per 20% probability band."""
+    return mon.probability_distribution(_ok_log(spark, data_dir))
+
+
+def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk of served predictions per customer state."""
+    return mon.segment_risk(_ok_log(spark, data_dir), F.col("features.customer_state"), "customer_state")
+
+
+def daily_prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, mean probability, latency percentiles and error rate of the scorer."""
+    return mon.daily_prediction_stats(_log(spark, data_dir))
+
+
+def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily latency percentiles from a bounded-memory sketch."""
+    return mon.approx_latency_percentiles(_log(spark, data_dir))
+
+
+def batch_prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monitoring summary per scoring batch of the prediction log (batch form)."""
+    return mon.prediction_summary(_ok_log(spark, data_dir), ["batch_id"])
+
+
+def _yearly_pair(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG):
+    tables = read_order_tables(spark, data_dir)
+    s = feat.snapshot_time(tables, cfg)
+    ref = feat.customer_features(tables, s - dt.timedelta(days=365), cfg)
+    new = feat.customer_features(tables, s, cfg)
+    return ref, new
+
+
+def detect_yearly_feature_drift(spark: SparkSession, data_dir: str,
+                                cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """PSI drift of every model feature between the snapshot and a year earlier."""
+    ref, new = _yearly_pair(spark, data_dir, cfg)
+    return mon.detect_drift(ref, new, cfg.numeric_features, cfg.categorical_features, cfg)
+
+
+def served_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features the scorer served (ok rows), with model input names."""
+    return mon.served_features(_ok_log(spark, data_dir))
+
+
+def detect_served_feature_drift(spark: SparkSession, data_dir: str,
+                                cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """PSI drift of the served features against the training features."""
+    ref = labelled_table(spark, data_dir, cfg)
+    new = served_feature_table(spark, data_dir)
+    return mon.detect_drift(ref, new, cfg.numeric_features, cfg.categorical_features, cfg)
+
+
+def weekly_feature_monitor(spark: SparkSession, data_dir: str,
+                           features: tuple[str, ...] = ("Recency", "Frequency", "Monetary")) -> DataFrame:
+    """Weekly served statistics and PSI of key features against training."""
+    return mon.weekly_feature_monitor(labelled_table(spark, data_dir),
+                                      served_feature_table(spark, data_dir), features)
+
+
+def live_scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served predictions whose 90-day horizon has passed, labelled by later orders."""
+    tables = read_order_tables(spark, data_dir)
+    latest = txn.latest_purchase(tables.orders)
+    person_orders = txn.order_view(tables.orders, tables.buyers)
+    return mon.live_scored(_log(spark, data_dir), person_orders, latest)
+
+
+def monitor_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live accuracy, precision, recall, F1 and AUC against the published baseline."""
+    return mon.monitor_performance(live_scored_predictions(spark, data_dir))
+
+
+def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly precision, recall and churn rate of the served model with alert flags."""
+    return mon.weekly_performance(live_scored_predictions(spark, data_dir))
+
+
+def retraining_triggers(spark: SparkSession, data_dir: str, trained_at: dt.datetime = TRAINED_AT,
+                        now: dt.datetime = DECISION_TIME) -> DataFrame:
+    """Whether to retrain: served-feature drift, an F1 drop, or a month since training."""
+    drift = detect_served_feature_drift(spark, data_dir)
+    perf = monitor_model_performance(spark, data_dir)
+    return mon.retraining_triggers(drift, perf, trained_at, now)

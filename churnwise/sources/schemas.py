@@ -55,7 +55,7 @@ PRODUCT_CATALOG = T.StructType([
 
 SCORE_REQUESTS = T.StructType([
     T.StructField("request_id", T.StringType()),
-    T.StructField("received_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("source", T.StringType()),
     T.StructField("body", T.StringType()),
 ])
@@ -79,7 +79,7 @@ SERVED_FEATURES = T.StructType([
 PREDICTION_LOG = T.StructType([
     T.StructField("prediction_id", T.StringType()),
     T.StructField("batch_id", T.StringType()),
-    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("logged_at", T.TimestampNTZType()),
     T.StructField("customer_unique_id", T.StringType()),
     T.StructField("churn_probability", T.DoubleType()),
     T.StructField("prediction", T.IntegerType()),

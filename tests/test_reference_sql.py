@@ -25,6 +25,11 @@ KEYS = {
     "roc_curve": ["point"],
     "confusion_matrix": ["actual", "predicted"],
     "churn_class_balance": ["is_churn"],
+    "risk_levels": ["prediction_id"],
+    "segment_risk": ["customer_state"],
+    "daily_prediction_stats": ["day"],
+    "monitor_model_performance": ["metric"],
+    "performance_alerts": ["week"],
 }
 
 
