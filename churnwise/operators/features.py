@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig, UNKNOWN_CATEGORY
 from churnwise.functions.stats import mode_or_unknown, money_avg, money_sum
-from churnwise.functions.times import as_timestamp, days_after, days_before, whole_days
+from churnwise.functions.times import as_timestamp, days_after, days_before, seconds_between, whole_days
 from churnwise.operators.transactions import T_COL, build_transactions, latest_purchase, order_view
 from churnwise.sources.tables import OrderTables
 
@@ -255,3 +255,72 @@ def baseline_table(tables: OrderTables, cfg: ChurnConfig = DEFAULT_CONFIG,
         .withColumn("is_churn", ((F.col("total_orders") > 0) & (F.col("future_orders") == 0)).cast("int"))
         .select(KEY, "last_purchase", "total_orders", "monetary", "future_orders", "is_churn")
     )
+
+
+def _window_orders(tables: OrderTables, as_of, cfg: ChurnConfig) -> DataFrame:
+    """Orders (with buyer) of people in the observation window before ``as_of``."""
+    orders = order_view(tables.orders, tables.buyers).filter(F.col(KEY).isNotNull())
+    return observation_window(orders, as_of, cfg.observation_days)
+
+
+def purchase_gaps(tables: OrderTables, as_of) -> DataFrame:
+    """Orders and mean days between successive orders placed before ``as_of``.
+
+    The mean of consecutive gaps telescopes to (last - first) / (orders - 1),
+    so one aggregation suffices and no per-person sort is needed.
+    """
+    a = as_timestamp(as_of)
+    orders = order_view(tables.orders, tables.buyers).filter(F.col(KEY).isNotNull() & (F.col(T_COL) < a))
+    agg = orders.groupBy(KEY).agg(F.count(F.lit(1)).alias("orders"), F.min(T_COL).alias("_first"),
+                                  F.max(T_COL).alias("_last"))
+    span_days = seconds_between(F.col("_first"), F.col("_last")) / F.lit(86_400.0)
+    return agg.select(KEY, "orders", F.when(F.col("orders") > 1, span_days / (F.col("orders") - 1))
+                      .alias("avg_gap_days"))
+
+
+def trailing_order_counts(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_CONFIG,
+                          days: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Distinct orders in the last 7, 30 and 90 days before ``as_of`` per active person."""
+    a = as_timestamp(as_of)
+    w = _window_orders(tables, a, cfg)
+    return w.groupBy(KEY).agg(*[
+        F.count_if(F.col(T_COL) >= days_before(a, d)).alias(f"orders_{d}d") for d in days
+    ])
+
+
+def product_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct categories, mean price and expensive-to-cheap line ratio per active person.
+
+    A line is expensive when its price exceeds the median line price of the
+    window over everyone (a single statistic computed first).
+    """
+    w = _window_orders(tables, as_of, cfg).select("order_id", KEY)
+    lines = tables.lines.select("order_id", "product_id", "price").join(w, "order_id", "inner").join(
+        tables.products.select("product_id", "product_category_name"), "product_id", "left")
+    row = lines.agg(F.percentile(F.col("price"), F.lit(0.5)).alias("m")).first()
+    median = row["m"]
+    people = w.select(KEY).distinct()
+    if median is None:
+        cheap = expensive = F.lit(0)
+    else:
+        expensive = F.count_if(F.col("price") > F.lit(median))
+        cheap = F.count_if(F.col("price") <= F.lit(median))
+    per = lines.groupBy(KEY).agg(
+        F.countDistinct("product_category_name").alias("distinct_categories"),
+        F.avg("price").alias("avg_price"),
+        expensive.alias("_exp"), cheap.alias("_cheap"))
+    return people.join(per, KEY, "left").select(
+        KEY, F.coalesce("distinct_categories", F.lit(0)).cast("long").alias("distinct_categories"),
+        "avg_price",
+        F.when(F.col("_cheap") > 0, F.col("_exp") / F.col("_cheap")).alias("expensive_cheap_ratio"))
+
+
+def geo_payment_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct cities and states of the buyer rows, and mean installments, per active person."""
+    w = _window_orders(tables, as_of, cfg)
+    geo = w.groupBy(KEY).agg(F.countDistinct("customer_city").alias("distinct_cities"),
+                             F.countDistinct("customer_state").alias("distinct_states"))
+    pays = tables.payments.select("order_id", "payment_installments").join(
+        w.select("order_id", KEY), "order_id", "inner")
+    inst = pays.groupBy(KEY).agg(F.avg("payment_installments").alias("avg_installments"))
+    return geo.join(inst, KEY, "left").select(KEY, "distinct_cities", "distinct_states", "avg_installments")

@@ -11,6 +11,7 @@ model, predictions, a log) write below the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,16 @@ from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.operators import evaluation as ev
+from churnwise.models import explain, split, training
 from churnwise.operators import features as feat
 from churnwise.operators import monitoring as mon
+from churnwise.operators import prepare as prep
 from churnwise.operators import profiling as prof
 from churnwise.operators import transactions as txn
 from churnwise.session import new_output_dir
-from churnwise.sources import sinks
-from churnwise.sources.schemas import ORDER_TABLES
-from churnwise.sources.tables import read_clean, read_order_tables, read_table
+from churnwise.sources import requests, sinks
+from churnwise.sources.schemas import ORDER_TABLES, PREDICTIONS
+from churnwise.sources.tables import read_clean, read_order_tables, read_table, read_transaction_file
 
 # As-of time of the point-in-time feature jobs.
 FEATURES_AS_OF = dt.datetime(2023, 7, 1, 0, 0, 0)
@@ -53,6 +56,16 @@ TRAINING_SCHEMA = T.StructType([
 ])
 
 
+SCORED_UPLOAD = T.StructType([
+    T.StructField("customer_unique_id", T.StringType()),
+    T.StructField("churn_probability", T.DoubleType()),
+    T.StructField("is_churn", T.IntegerType()),
+    T.StructField("risk_level", T.StringType()),
+    T.StructField("prediction_label", T.StringType()),
+    T.StructField("action", T.StringType()),
+])
+
+
 def labelled_table(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """The labelled training table, computed (not written)."""
     return feat.training_table(read_order_tables(spark, data_dir), cfg)
@@ -403,3 +416,253 @@ def retraining_triggers(spark: SparkSession, data_dir: str, trained_at: dt.datet
     drift = detect_served_feature_drift(spark, data_dir)
     perf = monitor_model_performance(spark, data_dir)
     return mon.retraining_triggers(drift, perf, trained_at, now)
+
+
+# ---------------------------------------------------------------------------
+# Preparation of the labelled table
+# ---------------------------------------------------------------------------
+
+# Feature pairs multiplied by the interaction job.
+INTERACTION_PAIRS = (("Recency", "Monetary"), ("Frequency", "Monetary"), ("Recency", "Frequency"))
+
+# Nullable numeric features filled by the indicator job.
+NULLABLE_FEATURES = ("avg_order_value", "avg_freight_value", "order_velocity_per_month")
+
+
+def _imputed(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    table = labelled_table(spark, data_dir, cfg)
+    filled = prep.impute_features(table, cfg.numeric_features, cfg.categorical_features)
+    return filled.select(*feat.FEATURE_COLUMNS, "is_churn")
+
+
+def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features filled with column medians, categorical ones with 'unknown'."""
+    return _imputed(spark, data_dir)
+
+
+def impute_with_indicators(spark: SparkSession, data_dir: str, strategy: str = "mean") -> DataFrame:
+    """Nullable numeric features filled by a statistic, with a missing-value flag each."""
+    return prep.impute_with_indicators(labelled_table(spark, data_dir), NULLABLE_FEATURES, strategy)
+
+
+def standard_scale(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ten numeric features standardised with the population standard deviation."""
+    return prep.standard_scale(_imputed(spark, data_dir, cfg), cfg.numeric_features)
+
+
+def min_max_scale(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ten numeric features rescaled to [0, 1]."""
+    return prep.min_max_scale(_imputed(spark, data_dir, cfg), cfg.numeric_features)
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Indicator slot of each person's value of each categorical feature."""
+    return prep.one_hot_encode(_imputed(spark, data_dir, cfg), cfg.categorical_features)
+
+
+def label_encode(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Integer index of each category in sorted order."""
+    return prep.label_encode(_imputed(spark, data_dir, cfg), cfg.categorical_features)
+
+
+def target_encode(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Churn rate of the rows holding each category."""
+    return prep.target_encode(_imputed(spark, data_dir, cfg), cfg.categorical_features)
+
+
+def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of feature pairs such as recency times monetary value."""
+    return prep.interaction_features(_imputed(spark, data_dir), INTERACTION_PAIRS)
+
+
+def outlier_profile(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Quartiles and 1.5 IQR outlier counts of the numeric features."""
+    return prep.outlier_profile(labelled_table(spark, data_dir, cfg), cfg.numeric_features)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pearson correlation of every pair of numeric features."""
+    return prep.correlation_matrix(labelled_table(spark, data_dir, cfg), cfg.numeric_features)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """80/20 split of the labelled table keeping churn class shares."""
+    table = labelled_table(spark, data_dir, cfg).select("customer_unique_id", "is_churn")
+    return split.stratified_split(table, "is_churn", "customer_unique_id", cfg.test_size, cfg.seed)
+
+
+# ---------------------------------------------------------------------------
+# Training, scoring and explanation
+# ---------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class TrainedModel:
+    """Where a training run left its outputs."""
+
+    model_path: str
+    table_path: str
+    data_dir: str
+
+
+# Models trained by this process, so scoring and explanation jobs load the
+# saved model instead of training again.
+_TRAINED: dict[tuple[str, ChurnConfig], TrainedModel] = {}
+
+
+def split_training_table(spark: SparkSession, table: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG):
+    """Train and test parts of the labelled table (disjoint and complete)."""
+    parted = split.stratified_split(table, "is_churn", "customer_unique_id", cfg.test_size, cfg.seed)
+    return parted.filter(F.col("split") == "train").drop("split"), parted.filter(
+        F.col("split") == "test").drop("split")
+
+
+def train_churn_model_run(spark: SparkSession, data_dir: str,
+                          cfg: ChurnConfig = DEFAULT_CONFIG) -> tuple[TrainedModel, DataFrame]:
+    """Train end to end, save the model, and return where it is with reloaded hold-out metrics."""
+    out = new_output_dir(spark, "churn-training")
+    table = build_training_table(spark, data_dir, cfg, out=f"{out}/labelled-table")
+    train_part, test_part = split_training_table(spark, table, cfg)
+    model = training.train(train_part, cfg)
+    model_path = training.save_model(model, f"{out}/model", cfg)
+    reloaded, _ = training.load_model(spark, model_path)
+    metrics = training.evaluate(reloaded, test_part)
+    run = TrainedModel(model_path, f"{out}/labelled-table", data_dir)
+    _TRAINED[(data_dir, cfg)] = run
+    return run, metrics
+
+
+def trained_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> TrainedModel:
+    """The model trained on ``data_dir`` by this process, training it if needed."""
+    run = _TRAINED.get((data_dir, cfg))
+    if run is None:
+        run, _ = train_churn_model_run(spark, data_dir, cfg)
+    return run
+
+
+def train_churn_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Train the churn classifier, save it, and report hold-out metrics of the reloaded model."""
+    _, metrics = train_churn_model_run(spark, data_dir, cfg)
+    return metrics
+
+
+def score_features(spark: SparkSession, model_path: str, feature_table: DataFrame) -> DataFrame:
+    """Score a feature table with a saved model (loaded once)."""
+    model, _ = training.load_model(spark, model_path)
+    return training.class_one_probability(model, feature_table)
+
+
+def score_customers_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = FEATURES_AS_OF,
+                          cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score everyone active in the 180 days before ``as_of`` and write the predictions."""
+    run = trained_model(spark, data_dir, cfg)
+    feats = feat.customer_features(read_order_tables(spark, data_dir), as_of, cfg)
+    pred = score_features(spark, run.model_path, feats)
+    path = sinks.write_csv(pred, new_output_dir(spark, "churn-predictions"))
+    return sinks.read_csv(spark, path, PREDICTIONS)
+
+
+def score_transaction_file(spark: SparkSession, file_path: str, model_path: str,
+                           as_of: dt.datetime, out: str | None = None,
+                           cfg: ChurnConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """Score an uploaded flat transaction file as of ``as_of``.
+
+    Returns (predictions with risk band, verdict and action; one-row summary)
+    and exports the predictions as headered text.
+    """
+    tx = read_transaction_file(spark, file_path).withColumn(txn.T_COL, F.col("order_purchase_timestamp"))
+    feats = feat.features_from_transactions(tx, as_of, cfg)
+    pred = score_features(spark, model_path, feats)
+    banded = mon.risk_levels(pred, class_col="is_churn", thresholds=cfg.ui_risk_thresholds).select(
+        "customer_unique_id", "churn_probability", "is_churn", "risk_level", "prediction_label", "action")
+    path = sinks.write_csv(banded, out or new_output_dir(spark, "scored-upload"))
+    exported = sinks.read_csv(spark, path, SCORED_UPLOAD)
+    summary = exported.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("is_churn"), F.lit(0)).cast("long").alias("predicted_churners"),
+        F.avg("churn_probability").alias("avg_churn_probability"))
+    return exported, summary
+
+
+def feature_importance(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Model inputs ranked by how often the saved model's trees split on them."""
+    run = trained_model(spark, data_dir, cfg)
+    model, _ = training.load_model(spark, run.model_path)
+    return explain.feature_importance(spark, run.model_path, model, cfg)
+
+
+def test_part_shap(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tree attributions of every test-part customer (long form)."""
+    run = trained_model(spark, data_dir, cfg)
+    model, _ = training.load_model(spark, run.model_path)
+    table = sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA)
+    _, test_part = split_training_table(spark, table, cfg)
+    return explain.shap_values(spark, run.model_path, model, test_part, cfg)
+
+
+def explain_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs ranked by mean absolute attribution over the test customers."""
+    return explain.shap_summary(test_part_shap(spark, data_dir))
+
+
+def explain_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base value and ranked input contributions of the test customer most likely to churn."""
+    shap = test_part_shap(spark, data_dir)
+    top = shap.select("customer_unique_id", "log_odds").distinct().orderBy(
+        F.desc("log_odds"), "customer_unique_id").limit(1)
+    return explain.explain_customers(shap, top)
+
+
+def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "Recency") -> DataFrame:
+    """Each test customer's Recency paired with its attribution."""
+    return explain.shap_dependence(test_part_shap(spark, data_dir), feature)
+
+
+def shap_interaction_profile(spark: SparkSession, data_dir: str, feature: str = "Recency",
+                             by: str = "Frequency") -> DataFrame:
+    """Mean Recency attribution per bin of Frequency."""
+    return explain.shap_interaction_profile(test_part_shap(spark, data_dir), feature, by)
+
+
+# ---------------------------------------------------------------------------
+# Further per-person features at the snapshot
+# ---------------------------------------------------------------------------
+
+
+def _at_snapshot(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG):
+    tables = read_order_tables(spark, data_dir)
+    return tables, feat.snapshot_time(tables, cfg)
+
+
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days between a person's successive orders before the snapshot."""
+    tables, s = _at_snapshot(spark, data_dir)
+    return feat.purchase_gaps(tables, s)
+
+
+def trailing_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per person in the last 7, 30 and 90 days before the snapshot."""
+    tables, s = _at_snapshot(spark, data_dir)
+    return feat.trailing_order_counts(tables, s)
+
+
+def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories, mean price and expensive-to-cheap ratio in the window."""
+    tables, s = _at_snapshot(spark, data_dir)
+    return feat.product_features(tables, s)
+
+
+def geo_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cities and states and mean payment installments in the window."""
+    tables, s = _at_snapshot(spark, data_dir)
+    return feat.geo_payment_features(tables, s)
+
+
+# ---------------------------------------------------------------------------
+# Scoring requests
+# ---------------------------------------------------------------------------
+
+
+def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transactions of valid scoring requests and quarantined invalid ones."""
+    return requests.validate_requests(read_clean(spark, data_dir, "score_requests"))

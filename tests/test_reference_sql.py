@@ -30,6 +30,16 @@ KEYS = {
     "daily_prediction_stats": ["day"],
     "monitor_model_performance": ["metric"],
     "performance_alerts": ["week"],
+    "purchase_gaps": ["customer_unique_id"],
+    "trailing_order_counts": ["customer_unique_id"],
+    "product_features": ["customer_unique_id"],
+    "geo_payment_features": ["customer_unique_id"],
+    "impute_features": ["customer_unique_id"],
+    "impute_with_indicators": ["customer_unique_id"],
+    "label_encode": ["feature", "category"],
+    "target_encode": ["feature", "category"],
+    "outlier_profile": ["feature"],
+    "correlation_matrix": ["feature_a", "feature_b"],
 }
 
 
