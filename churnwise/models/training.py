@@ -9,6 +9,7 @@ identically wherever it is loaded.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, KEY, LABEL, BoostingParams, ChurnConfig
+from churnwise.functions.times import as_timestamp, whole_days
+from churnwise.models.split import stratified_split
 from churnwise.models.stages import MedianImputer, PopulationScaler
 from churnwise.operators import evaluation as ev
 
@@ -69,9 +72,17 @@ def churn_pipeline(cfg: ChurnConfig = DEFAULT_CONFIG, classifier=None) -> Pipeli
     return Pipeline(stages=preparation_stages(cfg) + [classifier or boosted_trees(cfg.boosting)])
 
 
+# Training rows per partition: small partitions only add per-task overhead to
+# the many short jobs of each boosting round.
+ROWS_PER_PARTITION = 100_000
+
+
 def train(train_df: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG, classifier=None) -> PipelineModel:
     """Fit preparation and classifier on the training part (persisted while fitting)."""
-    data = train_df.select(KEY, *cfg.features, F.col(LABEL).cast("double").alias(LABEL)).persist()
+    data = train_df.select(KEY, *cfg.features, F.col(LABEL).cast("double").alias(LABEL))
+    rows = data.count()
+    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    data = (data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data).persist()
     try:
         return churn_pipeline(cfg, classifier).fit(data)
     finally:
@@ -146,3 +157,30 @@ def feature_slots(model: PipelineModel, cfg: ChurnConfig = DEFAULT_CONFIG) -> li
 
 def gbt_stage(model: PipelineModel):
     return model.stages[-1]
+
+
+BASELINE_FEATURES = ("Recency", "total_orders", "monetary")
+
+
+def train_baseline(table: DataFrame, snapshot, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Default boosted trees on recency, order count and spend; hold-out metrics.
+
+    ``future_orders`` decides the label, so it is never a feature.
+    """
+    rows = table.withColumn("Recency", whole_days(F.col("last_purchase"), as_timestamp(snapshot)))
+    parted = stratified_split(rows, LABEL, KEY, test_size, seed)
+    train_part = parted.filter(F.col("split") == "train")
+    test_part = parted.filter(F.col("split") == "test")
+    pipe = Pipeline(stages=[
+        VectorAssembler(inputCols=list(BASELINE_FEATURES), outputCol=FEATURES_COL, handleInvalid="keep"),
+        GBTClassifier(featuresCol=FEATURES_COL, labelCol=LABEL, seed=seed),
+    ])
+    data = train_part.select(*BASELINE_FEATURES, F.col(LABEL).cast("double").alias(LABEL)).persist()
+    try:
+        model = pipe.fit(data)
+    finally:
+        data.unpersist()
+    pred = model.transform(test_part.select(*BASELINE_FEATURES, F.col(LABEL).alias("_y")))
+    p = vector_to_array(F.col("probability"))[1]
+    scored = ev.scored_view(pred.select("_y", p.alias("p")), "_y", "p", (F.col("p") > 0.5).cast("int"))
+    return metric_rows(scored)

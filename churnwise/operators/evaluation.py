@@ -22,8 +22,9 @@ def scored_view(df: DataFrame, label: str | Column, score: str | Column, predict
     def col(c):
         return F.col(c) if isinstance(c, str) else c
 
-    return df.select("*", col(label).cast("int").alias(LABEL), col(score).cast("double").alias(SCORE),
-                     col(predicted).cast("int").alias(PRED))
+    # withColumns evaluates all three against the input before replacing any.
+    return df.withColumns({LABEL: col(label).cast("int"), SCORE: col(score).cast("double"),
+                           PRED: col(predicted).cast("int")})
 
 
 def confusion_counts(scored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ model, predictions, a log) write below the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, ChurnConfig
 from churnwise.operators import evaluation as ev
-from churnwise.models import explain, split, training
+from churnwise.models import explain, selection, split, training
 from churnwise.operators import features as feat
 from churnwise.operators import monitoring as mon
 from churnwise.operators import prepare as prep
@@ -27,6 +27,7 @@ from churnwise.operators import profiling as prof
 from churnwise.operators import transactions as txn
 from churnwise.session import new_output_dir
 from churnwise.sources import requests, sinks
+from churnwise.streaming import jobs as streams
 from churnwise.sources.schemas import ORDER_TABLES, PREDICTIONS
 from churnwise.sources.tables import read_clean, read_order_tables, read_table, read_transaction_file
 
@@ -666,3 +667,84 @@ def geo_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions of valid scoring requests and quarantined invalid ones."""
     return requests.validate_requests(read_clean(spark, data_dir, "score_requests"))
+
+
+def compare_models(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Hold-out metrics of logistic regression, a tree, a forest and boosted trees on one split."""
+    run = trained_model(spark, data_dir, cfg)
+    table = sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA)
+    train_part, test_part = split_training_table(spark, table, cfg)
+    boosted, _ = training.load_model(spark, run.model_path)
+    return selection.compare_models(train_part, test_part, cfg, fitted={"gradient_boosting": boosted})
+
+
+def tune_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG,
+               rounds_grid: tuple[int, ...] = (100, 300),
+               rate_grid: tuple[float, ...] = (0.03, 0.05), folds: int = 5) -> DataFrame:
+    """Cross-validated AUC of boosted-tree settings; the best is refitted and saved."""
+    run = trained_model(spark, data_dir, cfg)
+    table = sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA)
+    train_part, _ = split_training_table(spark, table, cfg)
+    work = new_output_dir(spark, "churn-tuning")
+    grid = selection.tune_boosting(spark, train_part, f"{work}/folds", rounds_grid, rate_grid, folds, cfg)
+    best = grid[grid["is_best"]].iloc[0]
+    params = replace(cfg.boosting, rounds=int(best["rounds"]), learning_rate=float(best["learning_rate"]))
+    tuned_cfg = replace(cfg, boosting=params)
+    model = training.train(train_part, tuned_cfg)
+    training.save_model(model, f"{work}/model", tuned_cfg, version=next_version(cfg.model_version))
+    return spark.createDataFrame(grid, TUNING_SCHEMA)
+
+
+def next_version(version: str) -> str:
+    """The next minor version: 1.0.0 becomes 1.1.0."""
+    major, minor, *_ = (version.split(".") + ["0", "0"])[:3]
+    return f"{major}.{int(minor) + 1}.0"
+
+
+TUNING_SCHEMA = T.StructType([
+    T.StructField("rounds", T.IntegerType()),
+    T.StructField("learning_rate", T.DoubleType()),
+    T.StructField("mean_auc", T.DoubleType()),
+    T.StructField("std_auc", T.DoubleType()),
+    T.StructField("is_best", T.BooleanType()),
+])
+
+
+def train_baseline_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Default boosted trees on the simple churn table, with hold-out metrics."""
+    tables = read_order_tables(spark, data_dir)
+    s = feat.snapshot_time(tables, cfg)
+    return training.train_baseline(feat.baseline_table(tables, cfg, s), s, cfg.test_size, cfg.seed)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def score_requests_stream(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score the request files of ``data_dir`` as a stream and return what it wrote."""
+    run = trained_model(spark, data_dir, cfg)
+    work = new_output_dir(spark, "request-stream")
+    query = streams.start_request_scoring(spark, data_dir, run.model_path, f"{work}/out",
+                                          f"{work}/checkpoint", cfg)
+    query.awaitTermination()
+    return streams.read_stream_predictions(spark, f"{work}/out")
+
+
+def log_prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the prediction log per scoring batch as a stream; return the latest records."""
+    work = new_output_dir(spark, "summary-stream")
+    query = streams.start_log_summaries(spark, data_dir, f"{work}/log", f"{work}/checkpoint")
+    query.awaitTermination()
+    return streams.read_summary_log(spark, f"{work}/log")
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines of the yearly drift check, ending with the retrain recommendation."""
+    return mon.drift_report(detect_yearly_feature_drift(spark, data_dir))
+
+
+def performance_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: true when no live model metric alerts against its baseline."""
+    return mon.performance_ok(monitor_model_performance(spark, data_dir))

@@ -40,11 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 def drop_copies(df: DataFrame, name: str) -> DataFrame:
     """Keep one row of each group of identical rows.
 
-    Copies agree on the table's copy key, so deduplicating on that key alone
-    gives the same rows as a full-row distinct while hashing far less.
+    A full-row distinct is a hash aggregation on all columns, partially
+    combined before the shuffle; deduplicating on the copy key alone would
+    need ``first()`` over text columns, which plans as a slower sort
+    aggregation.
     """
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(list(keys)) if keys else df.distinct()
+    return df.distinct()
 
 
 def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
