@@ -161,7 +161,7 @@ def training_table(tables: OrderTables, cfg: ChurnConfig = DEFAULT_CONFIG,
     """The labelled per-person training table as of the snapshot."""
     s = snapshot if snapshot is not None else snapshot_time(tables, cfg)
     feats = customer_features(tables, s, cfg, keep_activity=True)
-    labelled = churn_labels(order_view(tables.orders, tables.buyers), feats, s, cfg)
+    labelled = churn_labels(order_view(tables), feats, s, cfg)
     return labelled.select(*TRAINING_COLUMNS)
 
 
@@ -173,7 +173,7 @@ def order_grain_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_
     instead of through the line x payment fan-out.
     """
     a = as_timestamp(as_of)
-    orders = observation_window(order_view(tables.orders, tables.buyers), a, cfg.observation_days) \
+    orders = observation_window(order_view(tables), a, cfg.observation_days) \
         .filter(F.col(KEY).isNotNull()).select("order_id", KEY, T_COL, "customer_state")
     order_keys = orders.select("order_id", KEY)
     per_order = orders.groupBy(KEY).agg(
@@ -182,8 +182,8 @@ def order_grain_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_
         F.countDistinct("order_id").alias("total_orders"),
         mode_or_unknown(F.col("customer_state"), UNKNOWN_CATEGORY).alias("customer_state"),
     )
-    lines = tables.lines.join(order_keys, "order_id", "inner").join(
-        tables.products.select("product_id", "product_category_name"), "product_id", "left")
+    lines = tables.line_rows(("product_id", "freight_value")).join(order_keys, "order_id", "inner").join(
+        tables.product_rows(), "product_id", "left")
     per_line = lines.groupBy(KEY).agg(
         F.count("order_item_id").alias("total_items_purchased"),
         F.countDistinct("product_id").alias("num_unique_products"),
@@ -191,7 +191,7 @@ def order_grain_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_
         mode_or_unknown(F.col("product_category_name"), UNKNOWN_CATEGORY)
         .alias("most_frequent_product_category"),
     )
-    pays = tables.payments.join(order_keys, "order_id", "inner")
+    pays = tables.payment_rows(("payment_type", "payment_value")).join(order_keys, "order_id", "inner")
     order_totals = pays.groupBy(KEY, "order_id").agg(money_sum(F.col("payment_value")).alias("order_value"))
     per_pay = pays.groupBy(KEY).agg(
         F.coalesce(money_sum(F.col("payment_value")), F.lit(0.0)).alias("total_monetary"),
@@ -219,9 +219,8 @@ def lifetime_rfm(tables: OrderTables, as_of) -> DataFrame:
     orders joined to buyers and lines only.
     """
     a = as_timestamp(as_of)
-    orders = order_view(tables.orders, tables.buyers).filter(
-        (F.col(T_COL) <= a) & F.col(KEY).isNotNull())
-    rows = orders.join(tables.lines.select("order_id", "price", "freight_value"), "order_id", "left")
+    orders = order_view(tables).filter((F.col(T_COL) <= a) & F.col(KEY).isNotNull())
+    rows = orders.join(tables.line_rows(("price", "freight_value")), "order_id", "left")
     return rows.groupBy(KEY).agg(
         F.max(T_COL).alias("_last"),
         F.countDistinct("order_id").alias("Frequency"),
@@ -239,9 +238,9 @@ def baseline_table(tables: OrderTables, cfg: ChurnConfig = DEFAULT_CONFIG,
     s = snapshot if snapshot is not None else snapshot_time(tables, cfg)
     a = as_timestamp(s)
     latest = days_after(a, cfg.snapshot_offset_days)
-    orders = order_view(tables.orders, tables.buyers).filter(F.col(KEY).isNotNull())
+    orders = order_view(tables).filter(F.col(KEY).isNotNull())
     window = observation_window(orders, a, cfg.observation_days)
-    rows = window.join(tables.lines.select("order_id", "price"), "order_id", "left")
+    rows = window.join(tables.line_rows(("price",)), "order_id", "left")
     active = rows.groupBy(KEY).agg(
         F.max(T_COL).alias("last_purchase"),
         F.countDistinct("order_id").alias("total_orders"),
@@ -259,7 +258,7 @@ def baseline_table(tables: OrderTables, cfg: ChurnConfig = DEFAULT_CONFIG,
 
 def _window_orders(tables: OrderTables, as_of, cfg: ChurnConfig) -> DataFrame:
     """Orders (with buyer) of people in the observation window before ``as_of``."""
-    orders = order_view(tables.orders, tables.buyers).filter(F.col(KEY).isNotNull())
+    orders = order_view(tables).filter(F.col(KEY).isNotNull())
     return observation_window(orders, as_of, cfg.observation_days)
 
 
@@ -270,7 +269,7 @@ def purchase_gaps(tables: OrderTables, as_of) -> DataFrame:
     so one aggregation suffices and no per-person sort is needed.
     """
     a = as_timestamp(as_of)
-    orders = order_view(tables.orders, tables.buyers).filter(F.col(KEY).isNotNull() & (F.col(T_COL) < a))
+    orders = order_view(tables).filter(F.col(KEY).isNotNull() & (F.col(T_COL) < a))
     agg = orders.groupBy(KEY).agg(F.count(F.lit(1)).alias("orders"), F.min(T_COL).alias("_first"),
                                   F.max(T_COL).alias("_last"))
     span_days = seconds_between(F.col("_first"), F.col("_last")) / F.lit(86_400.0)
@@ -295,8 +294,8 @@ def product_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_CONF
     window over everyone (a single statistic computed first).
     """
     w = _window_orders(tables, as_of, cfg).select("order_id", KEY)
-    lines = tables.lines.select("order_id", "product_id", "price").join(w, "order_id", "inner").join(
-        tables.products.select("product_id", "product_category_name"), "product_id", "left")
+    lines = tables.line_rows(("product_id", "price")).join(w, "order_id", "inner").join(
+        tables.product_rows(), "product_id", "left")
     row = lines.agg(F.percentile(F.col("price"), F.lit(0.5)).alias("m")).first()
     median = row["m"]
     people = w.select(KEY).distinct()
@@ -320,7 +319,6 @@ def geo_payment_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_
     w = _window_orders(tables, as_of, cfg)
     geo = w.groupBy(KEY).agg(F.countDistinct("customer_city").alias("distinct_cities"),
                              F.countDistinct("customer_state").alias("distinct_states"))
-    pays = tables.payments.select("order_id", "payment_installments").join(
-        w.select("order_id", KEY), "order_id", "inner")
+    pays = tables.payment_rows(("payment_installments",)).join(w.select("order_id", KEY), "order_id", "inner")
     inst = pays.groupBy(KEY).agg(F.avg("payment_installments").alias("avg_installments"))
     return geo.join(inst, KEY, "left").select(KEY, "distinct_cities", "distinct_states", "avg_installments")

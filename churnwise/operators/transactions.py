@@ -26,17 +26,18 @@ T_COL = "t"
 
 def timed_orders(orders: DataFrame) -> DataFrame:
     """Orders with their purchase time parsed into ``t`` (null when unparseable)."""
-    return orders.select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp",
-        parse_time(F.col("order_purchase_timestamp")).alias(T_COL),
-    )
+    return orders.withColumn(T_COL, parse_time(F.col("order_purchase_timestamp")))
+
+
+def orders_with_time(tables: OrderTables) -> DataFrame:
+    """Deduplicated orders (order_id, customer_id, t), partitioned by customer_id."""
+    o = tables.order_rows(("customer_id", "order_purchase_timestamp"))
+    return o.select("order_id", "customer_id", parse_time(F.col("order_purchase_timestamp")).alias(T_COL))
 
 
-def order_view(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+def order_view(tables: OrderTables) -> DataFrame:
     """One row per order with its buyer: order_id, customer_id, t, person, city, state."""
-    o = timed_orders(orders).select("order_id", "customer_id", T_COL)
-    b = buyers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    return o.join(b, "customer_id", "left")
+    return orders_with_time(tables).join(tables.buyer_rows(), "customer_id", "left")
 
 
 def item_view(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,14 +52,11 @@ def build_transactions(tables: OrderTables, order_filter: Column | None = None)
     ``order_filter`` (over order columns, e.g. a window on ``t``) is applied to
     the orders before any join so only the needed orders fan out.
     """
-    orders = order_view(tables.orders, tables.buyers)
+    orders = order_view(tables)
     if order_filter is not None:
         orders = orders.filter(order_filter)
-    items = item_view(
-        tables.lines.select("order_id", "order_item_id", "product_id", "price", "freight_value"),
-        tables.products,
-    )
-    pays = tables.payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
+    items = item_view(tables.line_rows(("product_id", "price", "freight_value")), tables.product_rows())
+    pays = tables.payment_rows(("payment_type", "payment_value"))
     return (
         orders.join(items, "order_id", "left")
         .join(pays, "order_id", "left")
@@ -87,8 +85,11 @@ def flat_transactions(tx: DataFrame) -> DataFrame:
 
 
 def latest_purchase(orders: DataFrame):
-    """The latest parsed purchase time over all orders (a driver-side scalar)."""
-    row = timed_orders(orders).agg(F.max(T_COL).alias("m")).first()
+    """The latest parsed purchase time over all orders (a driver-side scalar).
+
+    Repeated rows cannot change a maximum, so the raw table is read as stored.
+    """
+    row = orders.agg(F.max(parse_time(F.col("order_purchase_timestamp"))).alias("m")).first()
     return row["m"] if row else None
 
 

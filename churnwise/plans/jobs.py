@@ -121,7 +121,11 @@ def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _order_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return txn.order_view(read_clean(spark, data_dir, "shop_orders"), read_clean(spark, data_dir, "buyers"))
+    return txn.order_view(read_order_tables(spark, data_dir))
+
+
+def _timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return txn.orders_with_time(read_order_tables(spark, data_dir))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +150,12 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str, rsd: float =
 
 def order_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last purchase over all orders and the whole days between."""
-    return prof.order_time_range(txn.timed_orders(read_clean(spark, data_dir, "shop_orders")))
+    return prof.order_time_range(_timed_orders(spark, data_dir))
 
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar month of purchase."""
-    return prof.monthly_orders(txn.timed_orders(read_clean(spark, data_dir, "shop_orders")))
+    return prof.monthly_orders(_timed_orders(spark, data_dir))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,14 +180,14 @@ def top_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The categories with the most order lines, plus distinct and missing counts."""
-    items = txn.item_view(read_clean(spark, data_dir, "order_lines"),
-                          read_clean(spark, data_dir, "product_catalog"))
+    tables = read_order_tables(spark, data_dir)
+    items = txn.item_view(tables.line_rows(("product_id",)), tables.product_rows())
     return prof.top_categories(items, k)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of payments per payment type."""
-    return prof.payment_mix(read_clean(spark, data_dir, "order_payments"))
+    return prof.payment_mix(read_order_tables(spark, data_dir).payment_rows(("payment_type",)))
 
 
 def repeat_customer_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,11 +195,16 @@ def repeat_customer_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.repeat_customer_span(_order_view(spark, data_dir))
 
 
+def _money_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_order_tables(spark, data_dir)
+    pays = prof.long_values(tables.payment_rows(("payment_value",)), ["payment_value"])
+    lines = prof.long_values(tables.line_rows(("price", "freight_value")), ["price", "freight_value"])
+    return pays.unionByName(lines)
+
+
 def _describe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    pays = prof.long_values(read_clean(spark, data_dir, "order_payments"), ["payment_value"])
-    lines = prof.long_values(read_clean(spark, data_dir, "order_lines"), ["price", "freight_value"])
     span = prof.long_values(prof.repeat_customer_span(_order_view(spark, data_dir)), ["days_between"])
-    return pays.unionByName(lines).unionByName(span)
+    return _money_values(spark, data_dir).unionByName(span)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +219,7 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str, accuracy: int =
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Fifty equal-width bins over payment value, price and freight."""
-    pays = prof.long_values(read_clean(spark, data_dir, "order_payments"), ["payment_value"])
-    lines = prof.long_values(read_clean(spark, data_dir, "order_lines"), ["price", "freight_value"])
-    return prof.value_histogram(pays.unionByName(lines), bins)
+    return prof.value_histogram(_money_values(spark, data_dir), bins)
 
 
 def _all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +254,7 @@ def sample_customers(spark: SparkSession, data_dir: str, n: int = 5, seed: int =
 
 def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw purchase-time text and its parsed timestamp (null when unparseable)."""
-    orders = read_clean(spark, data_dir, "shop_orders")
+    orders = read_order_tables(spark, data_dir).order_rows(("order_purchase_timestamp",))
     return txn.timed_orders(orders).select(
         "order_id", F.col("order_purchase_timestamp").alias("purchase_text"),
         F.col(txn.T_COL).alias("purchase_time"))
@@ -397,7 +404,7 @@ def live_scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served predictions whose 90-day horizon has passed, labelled by later orders."""
     tables = read_order_tables(spark, data_dir)
     latest = txn.latest_purchase(tables.orders)
-    person_orders = txn.order_view(tables.orders, tables.buyers)
+    person_orders = txn.order_view(tables)
     return mon.live_scored(_log(spark, data_dir), person_orders, latest)
 
 

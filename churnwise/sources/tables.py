@@ -56,9 +56,32 @@ def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def clean_projection(df: DataFrame, name: str, cols: list[str], partition_by: list[str] | None = None) -> DataFrame:
+    """The needed columns of a raw table with repeated rows counted once.
+
+    Rows equal in the table's copy key are exact copies, so the distinct rows
+    of any projection that includes the key are the deduplicated rows: only
+    the needed columns are read.  Repartitioning by the next join key first
+    lets one shuffle serve both the deduplication and that join.
+    """
+    keys = list(COPY_KEYS.get(name, ()))
+    wanted = keys + [c for c in cols if c not in keys]
+    proj = df.select(*wanted)
+    if not keys:
+        return proj
+    if partition_by:
+        proj = proj.repartition(*partition_by)
+    return proj.distinct()
+
+
 @dataclass(frozen=True)
 class OrderTables:
-    """The five order tables behind every customer feature."""
+    """The five order tables behind every customer feature, as stored.
+
+    The accessors return deduplicated projections partitioned for their
+    first join: orders by ``customer_id`` (they meet buyers first), lines and
+    payments by ``order_id``.
+    """
 
     orders: DataFrame
     buyers: DataFrame
@@ -66,14 +89,30 @@ class OrderTables:
     products: DataFrame
     payments: DataFrame
 
+    def order_rows(self, cols=("customer_id", "order_purchase_timestamp")) -> DataFrame:
+        return clean_projection(self.orders, "shop_orders", list(cols), ["customer_id"])
+
+    def line_rows(self, cols=("product_id", "price", "freight_value")) -> DataFrame:
+        return clean_projection(self.lines, "order_lines", list(cols), ["order_id"])
+
+    def payment_rows(self, cols=("payment_type", "payment_value")) -> DataFrame:
+        return clean_projection(self.payments, "order_payments", list(cols), ["order_id"])
+
+    def buyer_rows(self, cols=("customer_unique_id", "customer_city", "customer_state")) -> DataFrame:
+        return self.buyers.select("customer_id", *[c for c in cols if c != "customer_id"])
+
+    def product_rows(self, cols=("product_category_name",)) -> DataFrame:
+        return self.products.select("product_id", *[c for c in cols if c != "product_id"])
+
 
 def read_order_tables(spark: SparkSession, data_dir: str) -> OrderTables:
+    """The five order tables as stored (deduplicated by the accessors)."""
     return OrderTables(
-        orders=read_clean(spark, data_dir, "shop_orders"),
-        buyers=read_clean(spark, data_dir, "buyers"),
-        lines=read_clean(spark, data_dir, "order_lines"),
-        products=read_clean(spark, data_dir, "product_catalog"),
-        payments=read_clean(spark, data_dir, "order_payments"),
+        orders=read_table(spark, data_dir, "shop_orders"),
+        buyers=read_table(spark, data_dir, "buyers"),
+        lines=read_table(spark, data_dir, "order_lines"),
+        products=read_table(spark, data_dir, "product_catalog"),
+        payments=read_table(spark, data_dir, "order_payments"),
     )
 
 

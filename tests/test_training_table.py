@@ -54,7 +54,7 @@ def test_edge_features_and_labels(spark, edge_tables):
     as_of = dt.datetime(2018, 6, 1)
     feats = feat.customer_features(edge_tables, as_of, keep_activity=True)
     labelled = feat.churn_labels(
-        feat.order_view(edge_tables.orders, edge_tables.buyers), feats, as_of)
+        feat.order_view(edge_tables), feats, as_of)
     rows = {r.customer_unique_id: r for r in labelled.collect()}
     assert set(rows) == {"u1", "u2", "u3"}
     u1 = rows["u1"]
