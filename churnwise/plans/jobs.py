@@ -697,7 +697,11 @@ def tune_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CO
     best = grid[grid["is_best"]].iloc[0]
     params = replace(cfg.boosting, rounds=int(best["rounds"]), learning_rate=float(best["learning_rate"]))
     tuned_cfg = replace(cfg, boosting=params)
-    model = training.train(train_part, tuned_cfg)
+    if params == cfg.boosting:
+        # The best setting is the one already trained on these rows: the fit is deterministic.
+        model, _ = training.load_model(spark, run.model_path)
+    else:
+        model = training.train(train_part, tuned_cfg)
     training.save_model(model, f"{work}/model", tuned_cfg, version=next_version(cfg.model_version))
     return spark.createDataFrame(grid, TUNING_SCHEMA)
 
