@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.ordered import global_running
 from churnwise.functions.stats import safe_div, zero_div
+from churnwise.session import materialize
 
 LABEL, SCORE, PRED = "label", "score", "predicted"
 
@@ -75,7 +76,8 @@ def score_counts(scored: DataFrame) -> DataFrame:
 
 
 def _descending_totals(scored: DataFrame, lead: bool = False) -> DataFrame:
-    counts = score_counts(scored)
+    # The per-score table is read by several passes (bounds, totals, running sums).
+    counts = materialize(score_counts(scored), "score-counts")
     return global_running(counts, SCORE, ["pos", "neg"], ["pos", "neg"] if lead else [], descending=True)
 
 
@@ -102,7 +104,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
 def pr_curve(scored: DataFrame) -> DataFrame:
     """Precision and recall when every row scoring at least s is called positive."""
     run = _descending_totals(scored)
-    totals = score_counts(scored).agg(F.sum("pos").alias("_P"))
+    totals = run.agg(F.sum("pos").alias("_P"))
     return run.crossJoin(F.broadcast(totals)).select(
         F.col(SCORE).alias("threshold"),
         F.col("cum_pos").alias("tp"),

@@ -74,31 +74,30 @@ def missing_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def cardinality_profile(tables: dict[str, DataFrame], approx_rsd: float | None = None) -> DataFrame:
     """Distinct non-null values per column and the stored row count.
 
-    Exact counts aggregate (column, value) pairs with one shuffle for all
-    columns of a table; with ``approx_rsd`` a HyperLogLog++ sketch per column
-    bounds memory for very large tables.
+    Every column of a table is unpivoted to (column, value) rows, so one
+    shuffle serves all of its columns.  Exact counts deduplicate the pairs;
+    with ``approx_rsd`` each column gets a HyperLogLog++ sketch instead, whose
+    memory is fixed however many values there are (and which repeated rows
+    cannot change).
     """
     parts = []
     for name, df in tables.items():
-        if approx_rsd is not None:
-            exprs = {c: F.approx_count_distinct(F.col(c), approx_rsd) for c in df.columns}
-            parts.append(_unpivot_counts(df, name, exprs).select(
-                "table_name", "column_name", F.col("value").alias("distinct_estimate"),
-                F.col("_rows").alias("rows")))
-            continue
+        spark = df.sparkSession
         rows = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         pairs = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
             for c in df.columns
         ])).alias("_kv")).select("_kv.column_name", "_kv.v").filter(F.col("v").isNotNull())
-        distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-        cols = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        per_col = (
-            cols.join(distinct, "column_name", "left")
-            .withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)).cast("long"))
-        )
-        parts.append(per_col.crossJoin(F.broadcast(rows)).select(
-            "table_name", "column_name", "distinct_values", "rows"))
+        if approx_rsd is None:
+            counted = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
+            out_name = "distinct_values"
+        else:
+            counted = pairs.groupBy("column_name").agg(F.approx_count_distinct("v", approx_rsd).alias("_n"))
+            out_name = "distinct_estimate"
+        cols = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
+        per_col = cols.join(counted, "column_name", "left").select(
+            "column_name", F.coalesce("_n", F.lit(0)).cast("long").alias(out_name))
+        parts.append(per_col.crossJoin(F.broadcast(rows)).select("table_name", "column_name", out_name, "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

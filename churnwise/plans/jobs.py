@@ -25,7 +25,7 @@ from churnwise.operators import monitoring as mon
 from churnwise.operators import prepare as prep
 from churnwise.operators import profiling as prof
 from churnwise.operators import transactions as txn
-from churnwise.session import new_output_dir
+from churnwise.session import materialize, new_output_dir
 from churnwise.sources import requests, sinks
 from churnwise.streaming import jobs as streams
 from churnwise.sources.schemas import ORDER_TABLES, PREDICTIONS
@@ -68,8 +68,8 @@ SCORED_UPLOAD = T.StructType([
 
 
 def labelled_table(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The labelled training table, computed (not written)."""
-    return feat.training_table(read_order_tables(spark, data_dir), cfg)
+    """The labelled training table, materialised once for the several passes over it."""
+    return materialize(feat.training_table(read_order_tables(spark, data_dir), cfg), "labelled-table")
 
 
 def build_training_table(spark: SparkSession, data_dir: str,
@@ -368,8 +368,8 @@ def batch_prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _yearly_pair(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG):
     tables = read_order_tables(spark, data_dir)
     s = feat.snapshot_time(tables, cfg)
-    ref = feat.customer_features(tables, s - dt.timedelta(days=365), cfg)
-    new = feat.customer_features(tables, s, cfg)
+    ref = materialize(feat.customer_features(tables, s - dt.timedelta(days=365), cfg), "features-year-before")
+    new = materialize(feat.customer_features(tables, s, cfg), "features-at-snapshot")
     return ref, new
 
 

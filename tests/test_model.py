@@ -91,3 +91,11 @@ def test_split_counts_add_up_to_internal_nodes(spark, fitted):
     assert len(imp) == 13 and [r.feature_rank for r in imp] == list(range(1, 14))
     internal = explain.node_table(spark, path, model).filter(F.col("left") >= 0).count()
     assert sum(r.split_count for r in imp) == internal
+
+
+def test_reloaded_model_reproduces_hold_out_metrics(spark, fitted, table):
+    model, path = fitted
+    loaded, _ = training.load_model(spark, path)
+    a = {r.metric: r.value for r in training.evaluate(model, table).collect()}
+    b = {r.metric: r.value for r in training.evaluate(loaded, table).collect()}
+    assert a == b and set(a) == {"accuracy", "precision", "recall", "f1", "roc_auc"}
