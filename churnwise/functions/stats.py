@@ -30,11 +30,6 @@ def zero_div(num: Column, den: Column) -> Column:
     return F.coalesce(safe_div(num, den), F.lit(0.0))
 
 
-def exact_median(c: Column) -> Column:
-    """Exact median, the mean of the two middle values for an even count."""
-    return F.percentile(c.cast("double"), F.lit(0.5))
-
-
 def mode_or_unknown(c: Column, unknown: str = "unknown") -> Column:
     """Most frequent non-null value, ties to the smallest, else ``unknown``."""
     return F.coalesce(F.mode(c, True), F.lit(unknown))

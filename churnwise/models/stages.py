@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import UNKNOWN_CATEGORY
+from churnwise.functions.quantiles import exact_percentiles
 
 
 def finite_or_null(c: Column) -> Column:
@@ -88,10 +89,13 @@ def column_medians(df: DataFrame, cols: list[str]) -> dict[str, float]:
     """Exact median of the finite non-null values of each column (0 when none)."""
     if not cols:
         return {}
-    row = df.agg(*[
-        F.percentile(finite_or_null(F.col(c)).cast("double"), F.lit(0.5)).alias(c) for c in cols
-    ]).first()
-    return {c: float(row[c]) if row[c] is not None else 0.0 for c in cols}
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), finite_or_null(F.col(c)).cast("double").alias("value"))
+        for c in cols
+    ])).alias("_kv")).select("_kv.*")
+    found = {r["feature"]: r["percentiles"][0]
+             for r in exact_percentiles(long, ["feature"], "value", [0.5]).collect()}
+    return {c: float(found[c]) if found.get(c) is not None else 0.0 for c in cols}
 
 
 class _ScalerParams(Params):

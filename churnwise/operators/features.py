@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig, UNKNOWN_CATEGORY
+from churnwise.functions.quantiles import exact_percentiles
 from churnwise.functions.stats import mode_or_unknown, money_avg, money_sum
 from churnwise.functions.times import as_timestamp, days_after, days_before, seconds_between, whole_days
 from churnwise.operators.transactions import T_COL, build_transactions, latest_purchase, order_view
@@ -296,8 +297,8 @@ def product_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_CONF
     w = _window_orders(tables, as_of, cfg).select("order_id", KEY)
     lines = tables.line_rows(("product_id", "price")).join(w, "order_id", "inner").join(
         tables.product_rows(), "product_id", "left")
-    row = lines.agg(F.percentile(F.col("price"), F.lit(0.5)).alias("m")).first()
-    median = row["m"]
+    row = exact_percentiles(lines.withColumn("_all", F.lit(0)), ["_all"], "price", [0.5]).first()
+    median = row["percentiles"][0] if row else None
     people = w.select(KEY).distinct()
     if median is None:
         cheap = expensive = F.lit(0)

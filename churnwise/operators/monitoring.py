@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG, KEY, PERFORMANCE_BASELINE, ChurnConfig
+from churnwise.functions.quantiles import exact_percentiles
 from churnwise.functions.stats import safe_div, zero_div
 from churnwise.functions.times import as_timestamp, days_after
 from churnwise.operators import evaluation as ev
@@ -54,13 +55,9 @@ def _psi_term(new_share: Column, ref_share: Column) -> Column:
 
 def numeric_edges(ref_long: DataFrame, bins: int = 10) -> DataFrame:
     """Per feature: distinct interpolated percentiles 0, 1/bins, ..., 1 of reference values."""
-    probs = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
-    return (
-        ref_long.filter(F.col("value").isNotNull())
-        .groupBy("feature")
-        .agg(F.percentile(F.col("value"), probs).alias("_q"), F.count(F.lit(1)).alias("ref_n"))
-        .select("feature", "ref_n", F.array_sort(F.array_distinct(F.col("_q"))).alias("edges"))
-    )
+    q = exact_percentiles(ref_long, ["feature"], "value", [i / bins for i in range(bins + 1)])
+    return q.select("feature", F.col("n").alias("ref_n"),
+                    F.array_sort(F.array_distinct(F.col("percentiles"))).alias("edges"))
 
 
 def _bin_index(value: Column, edges: Column) -> Column:
@@ -314,16 +311,16 @@ def prediction_summary(pred: DataFrame, group_keys: Sequence[str] = (),
 
 def daily_prediction_stats(log: DataFrame) -> DataFrame:
     """Per day of logging: volume, ok rows, mean probability, latency percentiles, error rate."""
-    lat = F.col("inference_time_ms").cast("double")
-    q = F.percentile(lat, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
-    agg = log.groupBy(F.to_date("logged_at").alias("day")).agg(
+    dated = log.withColumn("day", F.to_date("logged_at"))
+    agg = dated.groupBy("day").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(F.col("status") == "ok").alias("ok_predictions"),
         F.avg("churn_probability").alias("avg_churn_probability"),
-        q.alias("_q"),
         F.count_if(F.col("status") != "ok").alias("_errors"),
     )
-    return agg.select(
+    q = exact_percentiles(dated, ["day"], "inference_time_ms", [0.5, 0.95, 0.99]).select(
+        "day", F.col("percentiles").alias("_q"))
+    return agg.join(q, "day", "left").select(
         "day", "predictions", "ok_predictions", "avg_churn_probability",
         F.col("_q")[0].alias("latency_p50"), F.col("_q")[1].alias("latency_p95"),
         F.col("_q")[2].alias("latency_p99"),
@@ -448,8 +445,10 @@ def weekly_feature_monitor(train: DataFrame, served: DataFrame, features: Sequen
     new_l = long_numeric(served.withColumn("week", F.to_date(F.date_trunc("week", "logged_at"))),
                          features, ["week"])
     stats = new_l.groupBy("week", "feature").agg(
-        F.count("value").alias("values"), F.avg("value").alias("mean"),
-        F.percentile("value", F.lit(0.5)).alias("median"), F.stddev_samp("value").alias("_std"))
+        F.count("value").alias("values"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("_std"))
+    medians = exact_percentiles(new_l, ["week", "feature"], "value", [0.5]).select(
+        "week", "feature", F.col("percentiles")[0].alias("median"))
+    stats = stats.join(medians, ["week", "feature"], "left")
     ref_stats = ref_l.groupBy("feature").agg(F.avg("value").alias("_ref_mean"),
                                               F.stddev_samp("value").alias("_ref_std"))
     psi = numeric_psi(ref_l, new_l, bins, ["week"])

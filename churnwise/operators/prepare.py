@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import KEY, UNKNOWN_CATEGORY
+from churnwise.functions.quantiles import exact_percentiles
 from churnwise.models.stages import (
     MedianImputer,
     MedianImputerModel,
@@ -126,8 +127,8 @@ def interaction_features(df: DataFrame, pairs: Sequence[tuple[str, str]], key: s
 def outlier_profile(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Quartiles, IQR fences and counts beyond them per numeric column."""
     long = long_numeric(df, cols).filter(F.col("value").isNotNull())
-    q = long.groupBy("feature").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    q = exact_percentiles(long, ["feature"], "value", [0.25, 0.5, 0.75]).select(
+        "feature", F.col("percentiles").alias("_q"))
     fences = q.select(
         "feature", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import KEY
+from churnwise.functions.quantiles import exact_percentiles
 from churnwise.functions.stats import safe_div
 from churnwise.functions.times import whole_days
 from churnwise.operators.transactions import T_COL
@@ -233,19 +234,16 @@ def describe_values(values: DataFrame, approx_accuracy: int | None = None) -> Da
     bounded-memory quantile sketch and are values present in the data.
     """
     v = F.col("value")
+    aggs = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("_std"),
+            F.min(v).alias("min"), F.max(v).alias("max")]
+    if approx_accuracy is not None:
+        aggs.append(F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), approx_accuracy)
+                    .cast("array<double>").alias("_q"))
+    agg = values.filter(v.isNotNull()).groupBy("column_name").agg(*aggs)
     if approx_accuracy is None:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        q = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), approx_accuracy) \
-            .cast("array<double>")
-    agg = values.filter(v.isNotNull()).groupBy("column_name").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("_std"),
-        F.min(v).alias("min"),
-        q.alias("_q"),
-        F.max(v).alias("max"),
-    )
+        q = exact_percentiles(values, ["column_name"], "value", [0.25, 0.5, 0.75]).select(
+            "column_name", F.col("percentiles").alias("_q"))
+        agg = agg.join(q, "column_name")
     return agg.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("_std")).alias("std"),
