@@ -8,6 +8,8 @@ wanted rank are sorted, each inside its own window partition.
 
 Percentile p is the value at 0-based position p x (n - 1) of the sorted
 values, interpolated linearly between the two neighbouring order statistics.
+Percentile levels are best given as exact fractions (i / bins), since a
+level such as 0.6000000000000001 moves the position off a whole rank.
 """
 
 from __future__ import annotations
@@ -59,8 +61,11 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     lo = values.select(*keys, F.col("_r").alias("_lo"), F.col("_v").alias("_lo_v"))
     hi = values.select(*keys, F.col("_r").alias("_hi"), F.col("_v").alias("_hi_v"))
     frac = F.col("_pos") - F.col("_lo")
-    interp = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo_v")).otherwise(
-        F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac)
+    gap = F.col("_hi_v") - F.col("_lo_v")
+    # Interpolate from the nearer neighbour, as numpy does, so results agree to the last bit.
+    interp = (F.when(F.col("_hi") == F.col("_lo"), F.col("_lo_v"))
+              .when(frac >= 0.5, F.col("_hi_v") - gap * (F.lit(1.0) - frac))
+              .otherwise(F.col("_lo_v") + gap * frac))
     per_prob = wanted.join(lo, keys + ["_lo"]).join(hi, keys + ["_hi"]).select(
         *keys, "n", F.struct("_i", interp.alias("_x")).alias("_p"))
     return per_prob.groupBy(*keys).agg(
