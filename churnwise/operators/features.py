@@ -22,7 +22,7 @@ from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig, UNKNOWN_CATEGORY
 from churnwise.functions.quantiles import exact_percentiles
 from churnwise.functions.stats import mode_or_unknown, money_avg, money_sum
 from churnwise.functions.times import as_timestamp, days_after, days_before, seconds_between, whole_days
-from churnwise.operators.transactions import T_COL, build_transactions, latest_purchase, order_view
+from churnwise.operators.transactions import ORDER_FIRST, T_COL, build_transactions, latest_purchase, order_view
 from churnwise.sources.tables import OrderTables
 
 FEATURE_COLUMNS = (
@@ -91,15 +91,22 @@ def customer_activity(window_tx: DataFrame, group_keys: tuple[str, ...] = (KEY,)
     """Per person: purchase extremes, counts, money and modes over transaction rows.
 
     Row grain on purpose: a line repeats once per payment of its order and a
-    payment once per line, which weights money, item counts and modes.
+    payment once per line, which weights money, item counts and modes.  When
+    the rows carry a first-of-order flag, orders are counted from it, which
+    leaves a single distinct count and spares the aggregation an expansion of
+    every row.
     """
+    if ORDER_FIRST in window_tx.columns:
+        orders = F.count_if(F.col(ORDER_FIRST))
+    else:
+        orders = F.countDistinct("order_id")
     return (
         window_tx.filter(F.col(KEY).isNotNull())
         .groupBy(*group_keys)
         .agg(
             F.max(T_COL).alias("last_purchase"),
             F.min(T_COL).alias("first_purchase"),
-            F.countDistinct("order_id").alias("total_orders"),
+            orders.alias("total_orders"),
             F.count("order_item_id").alias("total_items_purchased"),
             F.coalesce(money_sum(F.col("payment_value")), F.lit(0.0)).alias("total_monetary"),
             money_avg(F.col("payment_value")).alias("avg_order_value"),

@@ -14,7 +14,7 @@ small and otherwise splits the hot product's partition (skew join).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.times import parse_time
@@ -22,6 +22,8 @@ from churnwise.sources.schemas import TRANSACTION_FIELDS
 from churnwise.sources.tables import OrderTables
 
 T_COL = "t"
+# Flag of exactly one transaction row per order (its first line and first payment).
+ORDER_FIRST = "_order_first"
 
 
 def timed_orders(orders: DataFrame) -> DataFrame:
@@ -55,8 +57,12 @@ def build_transactions(tables: OrderTables, order_filter: Column | None = None)
     orders = order_view(tables)
     if order_filter is not None:
         orders = orders.filter(order_filter)
-    items = item_view(tables.line_rows(("product_id", "price", "freight_value")), tables.product_rows())
-    pays = tables.payment_rows(("payment_type", "payment_value"))
+    # Lines and payments arrive partitioned by order_id, so these windows add no shuffle.
+    first_line = F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id")) == 1
+    first_pay = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_sequential")) == 1
+    items = item_view(tables.line_rows(("product_id", "price", "freight_value"))
+                      .withColumn("_first_line", first_line), tables.product_rows())
+    pays = tables.payment_rows(("payment_type", "payment_value")).withColumn("_first_pay", first_pay)
     return (
         orders.join(items, "order_id", "left")
         .join(pays, "order_id", "left")
@@ -75,6 +81,7 @@ def build_transactions(tables: OrderTables, order_filter: Column | None = None)
             "payment_value",
             F.col(T_COL),
             "payment_sequential",
+            (F.coalesce("_first_line", F.lit(True)) & F.coalesce("_first_pay", F.lit(True))).alias(ORDER_FIRST),
         )
     )
 
