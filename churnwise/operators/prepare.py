@@ -172,3 +172,13 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                                     corr.alias("correlation")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def select_model_columns(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                         keep: Sequence[str] = (KEY,)) -> DataFrame:
+    """Project the model inputs in model order; an absent numeric input is 0, an absent
+    categorical one 'unknown' (inputs that are present keep their values, nulls included)."""
+    cols = [F.col(c) for c in keep if c in df.columns]
+    cols += [F.col(c) if c in df.columns else F.lit(0.0).alias(c) for c in numeric]
+    cols += [F.col(c) if c in df.columns else F.lit(UNKNOWN_CATEGORY).alias(c) for c in categorical]
+    return df.select(*cols)

@@ -555,9 +555,10 @@ def train_churn_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEF
 
 
 def score_features(spark: SparkSession, model_path: str, feature_table: DataFrame) -> DataFrame:
-    """Score a feature table with a saved model (loaded once)."""
-    model, _ = training.load_model(spark, model_path)
-    return training.class_one_probability(model, feature_table)
+    """Score a feature table with a saved model (loaded once), using its stored input lists."""
+    model, info = training.load_model(spark, model_path)
+    inputs = prep.select_model_columns(feature_table, info.numeric_features, info.categorical_features)
+    return training.class_one_probability(model, inputs)
 
 
 def score_customers_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = FEATURES_AS_OF,

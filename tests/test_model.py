@@ -99,3 +99,14 @@ def test_reloaded_model_reproduces_hold_out_metrics(spark, fitted, table):
     a = {r.metric: r.value for r in training.evaluate(model, table).collect()}
     b = {r.metric: r.value for r in training.evaluate(loaded, table).collect()}
     assert a == b and set(a) == {"accuracy", "precision", "recall", "f1", "roc_auc"}
+
+
+def test_absent_inputs_are_filled_before_scoring(spark, fitted, table):
+    from churnwise.operators.prepare import select_model_columns
+
+    model, _ = fitted
+    partial = table.drop("avg_review_score", "payment_type_mode").limit(5)
+    inputs = select_model_columns(partial, CFG.numeric_features, CFG.categorical_features)
+    assert inputs.columns == ["customer_unique_id", *CFG.features]
+    assert all(r.payment_type_mode == "unknown" and r.avg_review_score == 0.0 for r in inputs.collect())
+    assert training.class_one_probability(model, inputs).count() == 5
