@@ -53,7 +53,7 @@ def class_ranks(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
     w = Window.partitionBy(label, "_bucket").orderBy("_h", key)
     return (hashed.join(F.broadcast(offsets), [label, "_bucket"])
             .withColumn("_rank", F.col("_off") + F.row_number().over(w) - 1)
-            .drop("_h", "_bucket", "_off"))
+            .select(*df.columns, "_rank"))
 
 
 def stratified_split(df: DataFrame, label: str = "is_churn", key: str = "customer_unique_id",

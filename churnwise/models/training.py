@@ -42,12 +42,17 @@ def onehot_name(c: str) -> str:
 
 
 def boosted_trees(params: BoostingParams = DEFAULT_CONFIG.boosting, label: str = LABEL) -> GBTClassifier:
-    """MLlib boosted trees with the churn settings; lineage is cut every 10 rounds."""
+    """MLlib boosted trees with the churn settings.
+
+    The per-row boosting state is checkpointed every 10 rounds, so a long fit
+    has a short lineage and survives lost executors.  Node ids are not cached:
+    for trees of depth 5 re-walking a tree is cheaper than maintaining them.
+    """
     return GBTClassifier(
         featuresCol=FEATURES_COL, labelCol=label, maxIter=params.rounds, stepSize=params.learning_rate,
         maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
         featureSubsetStrategy=str(params.feature_fraction), subsamplingRate=params.row_fraction,
-        maxBins=params.max_bins, seed=params.seed, checkpointInterval=10, cacheNodeIds=True,
+        maxBins=params.max_bins, seed=params.seed, checkpointInterval=10, cacheNodeIds=False,
     )
 
 

@@ -496,7 +496,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DE
 def stratified_split(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """80/20 split of the labelled table keeping churn class shares."""
     table = labelled_table(spark, data_dir, cfg).select("customer_unique_id", "is_churn")
-    return split.stratified_split(table, "is_churn", "customer_unique_id", cfg.test_size, cfg.seed)
+    parted = split.stratified_split(table, "is_churn", "customer_unique_id", cfg.test_size, cfg.seed)
+    return parted.select("customer_unique_id", "is_churn", "split")
 
 
 # ---------------------------------------------------------------------------
