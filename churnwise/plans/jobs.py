@@ -761,3 +761,11 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: true when no live model metric alerts against its baseline."""
     return mon.performance_ok(monitor_model_performance(spark, data_dir))
+
+
+def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined scoring requests per rejection reason, to watch client errors."""
+    validated = requests.validate_requests(read_clean(spark, data_dir, "score_requests"))
+    return (validated.filter(F.col("reject_reason").isNotNull())
+            .groupBy("reject_reason").agg(F.count(F.lit(1)).alias("requests"))
+            .orderBy(F.desc("requests"), "reject_reason"))

@@ -45,3 +45,13 @@ def test_valid_and_invalid_requests(spark):
         row = out[(f"r{i}", None)]
         assert row.reject_reason and row.order_id is None, i
     assert len(out) == 2 + 1 + 8
+
+
+def test_rejections_per_reason(spark, sf001):
+    from churnwise.plans import jobs
+
+    rows = jobs.request_rejections(spark, sf001).collect()
+    validated = jobs.validate_score_requests(spark, sf001)
+    rejected = validated.filter("reject_reason IS NOT NULL").count()
+    assert sum(r.requests for r in rows) == rejected
+    assert all(r.reject_reason for r in rows)
