@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from churnwise.sources.requests import validate_requests
 
 
@@ -55,3 +57,78 @@ def test_rejections_per_reason(spark, sf001):
     rejected = validated.filter("reject_reason IS NOT NULL").count()
     assert sum(r.requests for r in rows) == rejected
     assert all(r.reject_reason for r in rows)
+
+
+def _python_validation(body):
+    """The validation rules restated in plain Python: (as_of, rows) or None when invalid."""
+    import re
+
+    time_re = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
+    number_re = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def as_time(v):
+        if not isinstance(v, str) or not time_re.fullmatch(v):
+            return None
+        try:
+            return dt.datetime.fromisoformat(v.replace("T", " "))
+        except ValueError:
+            return None
+
+    try:
+        j = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(j, dict) or as_time(j.get("current_date")) is None:
+        return None
+    txs = j.get("transactions")
+    if not isinstance(txs, list) or not txs:
+        return None
+    rows = []
+    for t in txs:
+        if not isinstance(t, dict):
+            return None
+        if any(t.get(f) is None for f in ("order_id", "order_purchase_timestamp", "customer_id",
+                                          "customer_unique_id", "customer_state")):
+            return None
+        row = {}
+        for f, v in t.items():
+            if v is None:
+                continue
+            if f == "order_purchase_timestamp":
+                row[f] = as_time(v)
+            elif f == "order_item_id":
+                ok = (isinstance(v, int) and not isinstance(v, bool)) or (
+                    isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v))
+                row[f] = int(v) if ok else None
+            elif f in ("price", "freight_value", "payment_value"):
+                ok = (isinstance(v, (int, float)) and not isinstance(v, bool)) or (
+                    isinstance(v, str) and number_re.fullmatch(v))
+                row[f] = float(v) if ok else None
+            else:
+                continue
+            if row[f] is None:
+                return None
+        rows.append(row)
+    return as_time(j["current_date"]), rows
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_validation_matches_plain_python(spark, data_root, size):
+    import pyarrow.parquet as pq
+
+    from churnwise.plans import jobs
+
+    raw = pq.read_table(f"{data_root}/{size}/score_requests.parquet").to_pandas().drop_duplicates()
+    want = {r.request_id: _python_validation(r.body) for r in raw.itertuples()}
+    got_rows = jobs.validate_score_requests(spark, f"{data_root}/{size}").collect()
+    accepted = {r.request_id for r in got_rows if r.reject_reason is None}
+    assert accepted == {k for k, v in want.items() if v is not None}
+    assert {r.request_id for r in got_rows} == set(want)
+    for r in got_rows:
+        if r.reject_reason is not None:
+            continue
+        as_of, rows = want[r.request_id]
+        assert r.as_of == as_of
+        expected = rows[r.tx_index]
+        for f, v in expected.items():
+            assert getattr(r, f) == pytest.approx(v) if isinstance(v, float) else getattr(r, f) == v, (f, v)
