@@ -184,10 +184,11 @@ def order_grain_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_
     orders = observation_window(order_view(tables), a, cfg.observation_days) \
         .filter(F.col(KEY).isNotNull()).select("order_id", KEY, T_COL, "customer_state")
     order_keys = orders.select("order_id", KEY)
+    # Orders are deduplicated and buyers have a unique key, so each order is one row here.
     per_order = orders.groupBy(KEY).agg(
         F.max(T_COL).alias("last_purchase"),
         F.min(T_COL).alias("first_purchase"),
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         mode_or_unknown(F.col("customer_state"), UNKNOWN_CATEGORY).alias("customer_state"),
     )
     lines = tables.line_rows(("product_id", "freight_value")).join(order_keys, "order_id", "inner").join(
