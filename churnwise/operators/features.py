@@ -331,3 +331,21 @@ def geo_payment_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_
     pays = tables.payment_rows(("payment_installments",)).join(w.select("order_id", KEY), "order_id", "inner")
     inst = pays.groupBy(KEY).agg(F.avg("payment_installments").alias("avg_installments"))
     return geo.join(inst, KEY, "left").select(KEY, "distinct_cities", "distinct_states", "avg_installments")
+
+
+def features_at_times(tables: OrderTables, as_ofs, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The model features of every person at each of several as-of times, in one pass.
+
+    Orders outside the union of the windows are dropped before any join; each
+    transaction row is then assigned to every window holding it, and one
+    aggregation by (as_of, person) computes all feature sets.  Rows carry an
+    ``as_of`` column naming their time.
+    """
+    times = sorted(as_ofs)
+    earliest = days_before(as_timestamp(times[0]), cfg.observation_days)
+    latest = as_timestamp(times[-1])
+    tx = build_transactions(tables, (F.col(T_COL) >= earliest) & (F.col(T_COL) < latest))
+    windows = F.array(*[as_timestamp(a) for a in times])
+    tx = tx.withColumn("as_of", F.explode(F.filter(
+        windows, lambda a: (F.col(T_COL) >= days_before(a, cfg.observation_days)) & (F.col(T_COL) < a))))
+    return features_from_transactions(tx, F.col("as_of"), cfg, group_keys=("as_of", KEY))

@@ -368,8 +368,11 @@ def batch_prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _yearly_pair(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG):
     tables = read_order_tables(spark, data_dir)
     s = feat.snapshot_time(tables, cfg)
-    ref = materialize(feat.customer_features(tables, s - dt.timedelta(days=365), cfg), "features-year-before")
-    new = materialize(feat.customer_features(tables, s, cfg), "features-at-snapshot")
+    before = s - dt.timedelta(days=365)
+    both = materialize(feat.features_at_times(tables, [before, s], cfg), "features-a-year-apart")
+    at = both.schema["as_of"].dataType.simpleString()
+    ref = both.filter(F.col("as_of") == F.lit(before.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(at)).drop("as_of")
+    new = both.filter(F.col("as_of") == F.lit(s.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(at)).drop("as_of")
     return ref, new
 
 

@@ -83,3 +83,15 @@ def test_rows_at_or_after_as_of_never_change_features(spark, edge_tables):
                         edge_tables.lines, edge_tables.products, edge_tables.payments)
     after = feat.customer_features(grown, as_of).collect()
     assert sorted(before) == sorted(after)
+
+
+def test_features_at_several_times_equal_separate_runs(spark, sf0001):
+    from churnwise.sources.tables import read_order_tables
+
+    tables = read_order_tables(spark, sf0001)
+    times = [dt.datetime(2022, 7, 1), dt.datetime(2023, 3, 1), dt.datetime(2023, 5, 1)]
+    both = feat.features_at_times(tables, times).collect()
+    for t in times:
+        want = sorted(tuple(r) for r in feat.customer_features(tables, t).collect())
+        got = sorted(tuple(r)[1:] for r in both if r.as_of == t)
+        assert got == want
