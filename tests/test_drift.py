@@ -70,3 +70,33 @@ def test_served_drift_matches_numpy(spark, data_root, size):
         assert got[f].psi == pytest.approx(categorical_psi(r, n), rel=1e-9), f
         assert got[f].new_categories == sorted({x for x in n if x is not None} - set(r))
         assert got[f].missing_categories == sorted(set(r) - {x for x in n if x is not None})
+
+
+def test_weekly_feature_monitor_matches_numpy(spark, sf001):
+    import pandas as pd
+
+    con = duck_views(sf001)
+    train = con.execute(reference_sql("build_training_table")).fetchdf()
+    served = con.execute(
+        "SELECT logged_at, features.recency AS Recency, features.frequency AS Frequency, "
+        "features.monetary AS Monetary FROM (SELECT DISTINCT * FROM prediction_log) WHERE status = 'ok'").fetchdf()
+    served["week"] = (served["logged_at"] - pd.to_timedelta(served["logged_at"].dt.weekday, unit="D")).dt.date
+    got = {(r.week, r.feature): r for r in jobs.weekly_feature_monitor(spark, sf001).collect()}
+    expected_keys = set()
+    for f in ("Recency", "Frequency", "Monetary"):
+        ref = train[f].astype(float).to_numpy()
+        for week, part in served.groupby("week"):
+            expected_keys.add((week, f))
+            vals = part[f].astype(float).to_numpy()
+            nn = vals[~np.isnan(vals)]
+            r = got[(week, f)]
+            assert r.values == len(nn)
+            assert r.mean == pytest.approx(nn.mean()) and r.median == pytest.approx(np.median(nn))
+            if len(nn) >= 2:
+                assert r.std == pytest.approx(nn.std(ddof=1))
+            else:
+                assert r.std is None
+            want_psi = numeric_psi(ref, vals)
+            assert (r.psi is None) if want_psi is None else r.psi == pytest.approx(want_psi, rel=1e-9)
+            assert r.alert == bool(abs(nn.mean() - ref.mean()) > 2 * ref.std(ddof=1))
+    assert set(got) == expected_keys
