@@ -74,3 +74,39 @@ def test_risk_band_presets(spark):
     s = mon.prediction_summary(df, time_col=None).first()
     assert (s.high_risk_customers, s.medium_risk_customers, s.low_risk_customers) == (1, 2, 2)
     assert s.predicted_churners == 2
+
+
+def test_realised_labels_at_the_horizon_edges(spark):
+    import datetime as dt
+
+    # Made-up predictions and orders around a 90-day horizon.
+    log = spark.createDataFrame([
+        ("p1", "u1", dt.datetime(2023, 1, 1, 10, 0, 0)),
+        ("p2", "u2", dt.datetime(2023, 1, 1, 10, 0, 0)),
+        ("p3", "u3", dt.datetime(2023, 1, 1, 10, 0, 0)),
+        ("p4", "u4", dt.datetime(2023, 1, 1, 10, 0, 0)),
+        ("p5", "u5", dt.datetime(2023, 1, 1, 10, 0, 0)),
+    ], "prediction_id string, customer_unique_id string, logged_at timestamp_ntz")
+    orders = spark.createDataFrame([
+        ("u1", dt.datetime(2023, 1, 1, 9, 59, 59)),    # before the prediction
+        ("u2", dt.datetime(2023, 4, 1, 10, 0, 0)),     # exactly 90 days later
+        ("u3", dt.datetime(2023, 4, 1, 10, 0, 1)),     # one second too late
+        ("u4", dt.datetime(2023, 1, 1, 10, 0, 0)),     # at the prediction time
+        ("u4", dt.datetime(2022, 12, 1, 0, 0, 0)),
+        ("u5", None),
+    ], "customer_unique_id string, t timestamp_ntz")
+    got = {r.prediction_id: r.actual for r in mon.realised_labels(log, orders, 90).collect()}
+    assert got == {"p1": 1, "p2": 0, "p3": 1, "p4": 0, "p5": 1}
+
+
+def test_retraining_decision_table(spark):
+    import datetime as dt
+
+    drift = spark.createDataFrame([("a", False), ("b", True)], "feature string, drift_detected boolean")
+    perf = spark.createDataFrame([("f1", 0.04), ("accuracy", 0.2)], "metric string, value_drop double")
+    rows = {r.trigger_name: r.fired for r in mon.retraining_triggers(
+        drift, perf, dt.datetime(2023, 3, 1), dt.datetime(2023, 3, 31)).collect()}
+    assert rows == {"data_drift": True, "performance": False, "schedule": False, "retrain": True}
+    rows = {r.trigger_name: r.fired for r in mon.retraining_triggers(
+        drift.filter("NOT drift_detected"), perf, dt.datetime(2023, 3, 1), dt.datetime(2023, 4, 1)).collect()}
+    assert rows == {"data_drift": False, "performance": False, "schedule": True, "retrain": True}
