@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from churnwise.plans import jobs
 from churnwise.sources.schemas import ORDER_TABLES
+from tests.conftest import duck_views
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,24 @@ def test_sample_is_reproducible_and_whole(spark, sf001):
 def test_preview_is_numbered(spark, sf001):
     rows = jobs.preview_transactions(spark, sf001).collect()
     assert [r.row_number for r in rows] == list(range(1, 11))
+
+
+def test_sketched_quartiles_are_present_values_of_bounded_rank(spark, sf001):
+    con = duck_views(sf001)
+    values = {
+        "payment_value": con.execute("SELECT payment_value FROM (SELECT DISTINCT * FROM order_payments)").fetchdf()["payment_value"],
+        "price": con.execute("SELECT price FROM (SELECT DISTINCT * FROM order_lines)").fetchdf()["price"],
+        "freight_value": con.execute("SELECT freight_value FROM (SELECT DISTINCT * FROM order_lines)").fetchdf()["freight_value"],
+    }
+    rows = {r.column_name: r for r in jobs.approx_describe_numeric(spark, sf001).collect()}
+    for name, col in values.items():
+        v = np.sort(col.dropna().to_numpy(dtype=float))
+        n = len(v)
+        r = rows[name]
+        assert r["count"] == n
+        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert q in set(v)
+            lo = np.searchsorted(v, q, side="left") + 1
+            hi = np.searchsorted(v, q, side="right")
+            # Some rank of the value (ties span lo..hi) lies within 0.01 n of p n.
+            assert min(abs(k - p * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1e-9
