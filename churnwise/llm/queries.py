@@ -8,13 +8,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.llm.decontaminate import find_contamination
 from churnwise.llm.imatch import compare_fingerprints
 from churnwise.llm.licenses import scan_documents
+from churnwise.llm.mixing import mix_to_targets
 from churnwise.llm.simhash import link_near_duplicates
 from churnwise.llm.suffix_dedup import remove_repeats
 from churnwise.llm.token_counts import count_tokens
+from churnwise.llm.toxicity import predict_categories, train_chain
 from churnwise.llm.url_filter import filter_urls
 from churnwise.llm.warc import read_archives, write_archives
 from churnwise.session import new_output_dir
@@ -28,6 +31,9 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+#: Shares of training tokens each domain should have.
+DOMAIN_WEIGHTS = {"clean": 0.93, "low_quality": 0.06, "toxic": 0.01}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -74,3 +80,20 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "warc")
     write_archives(_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path, payloads=False).drop("payload")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probabilities of the labelled categories and whether it is rejected as toxic."""
+    docs = _table(spark, data_dir, "documents")
+    return predict_categories(docs, train_chain(docs, _table(spark, data_dir, "labels")))
+
+
+def domain_labels(labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: clean prose, low quality, or toxic."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(
+        (F.col("quality") == 1) & (F.col("toxic") == 0), "clean").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how often to use it so that the domains' tokens reach their target shares."""
+    return mix_to_targets(_table(spark, data_dir, "documents"), domain_labels(_table(spark, data_dir, "labels")), DOMAIN_WEIGHTS)
