@@ -9,9 +9,12 @@ times over, so suffixes are sorted only where the order is not known yet:
    Equal strings have equal anchors at equal places, so anchors seen once
    settle their stretch: nothing in it repeats.
 2. Stretches equal as a whole repeat as a whole.
-3. The rest share an anchor but differ around it.  Their suffixes are
-   range-partitioned by leading tokens at sampled splitters, each bucket is
-   sorted by multikey quicksort, and ties are compared across bucket ends.
+3. The rest share an anchor but differ around it.  Both tests are repeated on
+   blocks of a few neighbouring strings, with the part that a block's strings
+   have in common as anchor, which leaves only places where a match ends.
+4. The suffixes there are range-partitioned by leading tokens at sampled
+   splitters, each bucket is sorted by multikey quicksort, and ties are
+   compared across bucket ends.
 
 All steps see whole texts; none of them gathers a group of copies in one task.
 """
@@ -34,6 +37,8 @@ from churnwise.session import materialize
 
 #: Bytes hashed at once, and suffixes sorted in one bucket.
 _CHUNK, BUCKET_SUFFIXES = 1 << 19, 500_000
+#: Neighbouring strings in a block.
+_BLOCK = 16
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -79,7 +84,7 @@ def _lowest(hashes: np.ndarray, span: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per chunk of the joined texts: text number, first and last start, anchor hash and content hash of each stretch."""
+    """Per chunk of the joined texts: text number, first and last start, anchor, its hash and the content's hash of each stretch."""
     size, view = gram_size(length), memoryview(data)
     for begin in range(0, max(0, len(data) - length + 1), _CHUNK):
         part = data[begin:begin + _CHUNK + length - 1]
@@ -96,8 +101,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tu
         first, last = starts[np.r_[0, cuts]], starts[np.r_[cuts - 1, len(starts) - 1]]
         content = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip((first + begin).tolist(), (last + begin + length).tolist())]
         text = np.searchsorted(offsets, first + begin, "right") - 1
-        yield (text, first + begin - offsets[text], last + begin - offsets[text],
-               hashes[anchors[np.r_[0, cuts]]].view(np.int64), np.array(content, dtype=np.uint64).view(np.int64))
+        at = anchors[np.r_[0, cuts]]
+        yield (text, first + begin - offsets[text], last + begin - offsets[text], at + begin - offsets[text],
+               hashes[at].view(np.int64), np.array(content, dtype=np.uint64).view(np.int64))
 
 
 def suffix_tokens(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -126,10 +132,18 @@ def sort_ties(tokens: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True) if size else b"", dtype=np.uint8)
+
+
+def _pack(doc: tuple, text: bytes) -> tuple:
+    return doc, len(text), hashlib.sha256(text).hexdigest(), pa.compress(text, "zstd", asbytes=True)
+
+
 def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """All stretches of all texts: doc, first and last start, anchor and content."""
+    """All stretches of all texts: doc, first and last start, place and hash of the anchor, hash of the content."""
     doc = docs.schema["doc"].dataType.simpleString()
-    schema = f"doc {doc}, first int, last int, anchor long, content long"
+    schema = f"doc {doc}, first int, last int, at int, anchor long, content long"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,45 +154,94 @@ def _find_stretches(docs: DataFrame, length: int) -> DataFrame:
                 continue
             offsets = np.frombuffer(ends, dtype=np.int32)[text.offset:text.offset + len(text) + 1].astype(np.int64)
             data = np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]]
-            for of, first, last, anchor, content in stretches(data, offsets - offsets[0], length):
-                columns = [batch.column(0).take(pa.array(of)), *(pa.array(x) for x in (first, last, anchor, content))]
+            for of, *numbers in stretches(data, offsets - offsets[0], length):
+                columns = [batch.column(0).take(pa.array(of)), *map(pa.array, numbers)]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     return docs.select("doc", "bytes").mapInArrow(run, schema)
 
 
-def _compare_suffixes(marked: DataFrame, length: int) -> DataFrame:
-    """(doc, start) of the strings in unsettled stretches that start elsewhere too.
+def _settle(found: DataFrame) -> DataFrame:
+    """What equal anchors and contents say: the rows whose anchor occurs again, with two marks.
+
+    ``repeats``: the whole content occurs again.  ``compare``: other contents
+    share the anchor, and this row is the one copy of its own to compare.
+    Counts are combined before they are shuffled and written before they are
+    joined, so an anchor of very many rows is split over tasks.
+    """
+    shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    found = materialize(found.join(shared, "anchor"), "repeated-anchors")
+    copies = materialize(found.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("lowest")), "copies")
+    kinds = materialize(copies.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
+    copies = materialize(copies.join(kinds, "anchor", "left"), "copies")
+    return found.join(copies, ["anchor", "content"]).select(
+        *[c for c in found.columns if c not in ("anchor", "content")], (F.col("copies") > 1).alias("repeats"),
+        (F.col("kinds").isNotNull() & (F.struct("doc", "first") == F.col("lowest"))).alias("compare"))
+
+
+def _texts_with(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Packed texts with the list of their marks, for texts that have any."""
+    columns = [c for c in marks.columns if c != "doc"]
+    return texts.select("doc", "n_bytes", "packed").join(
+        marks.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("marks")), "doc")
+
+
+def _find_blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The marked stretches cut into blocks, in the columns of stretches."""
+    def make():
+        digest = xxhash.xxh3_64_intdigest
+        signed = lambda x: x - (1 << 64) if x >> 63 else x
+
+        def row(doc, size, packed, marks):
+            text, blocks = memoryview(_unpack(packed, size)), []
+            for m in marks:
+                at, last = m["at"], m["last"]
+                while last >= m["first"]:
+                    # Blocks are counted from the anchor, so equal strings are in equal blocks.
+                    end = at - (at - last) // _BLOCK * _BLOCK
+                    first = max(m["first"], end - _BLOCK + 1)
+                    blocks.append((first, last, signed(digest(text[end:end - _BLOCK + 1 + length])),
+                                   signed(digest(text[first:last + length]))))
+                    last = first - 1
+            return doc, [dict(zip(("first", "last", "anchor", "content"), b)) for b in blocks]
+
+        return row
+
+    doc = texts.schema["doc"].dataType.simpleString()
+    found = map_rows(texts, f"doc {doc}, blocks array<struct<first:int,last:int,anchor:long,content:long>>", make)
+    return found.select("doc", F.inline("blocks"))
+
+
+def _compare_suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """(doc, first, last) of the marked strings that start elsewhere too, one by one.
 
-    Suffixes of one copy of each unsettled stretch are spread over buckets of
-    bounded size.  Equal suffixes may fall on both sides of a splitter, so
-    the first and last suffix of each bucket are compared afterwards.
+    Suffixes are spread over buckets of bounded size.  Equal suffixes may fall
+    on both sides of a splitter, so the first and last suffix of each bucket
+    are compared afterwards.
     """
-    doc, width = marked.schema["doc"].dataType.simpleString(), len(range(0, length, 2 * gram_size(length)))
+    doc, width = texts.schema["doc"].dataType.simpleString(), len(range(0, length, 2 * gram_size(length)))
     names = [f"t{i}" for i in range(width)]
-    schema = f"doc {doc}, start int, alone boolean, {', '.join(f'{n} long' for n in names)}"
+    schema = f"doc {doc}, start int, {', '.join(f'{n} long' for n in names)}"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (text, marks) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2)))):
-                data = np.frombuffer(text, dtype=np.uint8)
-                starts = np.concatenate([np.arange(m["first"], m["last"] + 1) for m in marks])
-                alone = np.repeat([not m["repeats"] for m in marks], [m["last"] - m["first"] + 1 for m in marks])
-                # Long texts are hashed in parts that hold whole strings.
-                for low in range(0, len(data), _CHUNK):
-                    here = (starts >= low) & (starts < low + _CHUNK)
-                    if here.any():
-                        tokens = suffix_tokens(data[low:low + _CHUNK + length], starts[here] - low, length).view(np.int64)
-                        yield pa.RecordBatch.from_arrays([
-                            batch.column(0).take(pa.array(np.full(here.sum(), i))), pa.array(starts[here].astype(np.int32)),
-                            pa.array(alone[here]), *(pa.array(t) for t in tokens.T)], schema=arrow)
-
-    asked = marked.select("doc", "bytes", F.filter("marks", lambda m: m["compare"]).alias("marks")).where(F.size("marks") > 0)
-    rows = materialize(asked.mapInArrow(suffixes, schema), "suffixes")
+            for i, (size, packed, marks) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2, 3)))):
+                data, starts, tokens = _unpack(packed, size), [], []
+                for m in marks:
+                    here = np.arange(m["last"] - m["first"] + 1)
+                    starts.append(here + m["first"])
+                    tokens.append(suffix_tokens(data[m["first"]:m["last"] + length], here, length))
+                starts = np.concatenate(starts).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(np.full(len(starts), i))), pa.array(starts),
+                    *map(pa.array, np.concatenate(tokens).view(np.int64).T)], schema=arrow)
+
+    rows = materialize(texts.mapInArrow(suffixes, schema), "suffixes")
     buckets = rows.count() // BUCKET_SUFFIXES + 1
 
-    ties_schema = f"doc {doc}, start int, alone boolean, edge binary"
+    ties_schema = f"doc {doc}, start int, edge binary"
     ties_arrow = to_arrow_schema(StructType.fromDDL(ties_schema))
 
     def sort_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,35 +249,32 @@ def _compare_suffixes(marked: DataFrame, length: int) -> DataFrame:
         if not len(table):
             return
         tokens = np.stack([table[n].to_numpy() for n in names], axis=1)
+        ends = np.lexsort(tokens.T[::-1])[[0, -1]]
+        if (tokens[ends[0]] == tokens[ends[1]]).all():
+            ends = ends[:1]
         tied = sort_ties(tokens)
-        tied = tied[table["alone"].to_numpy()[tied]]
-        ends = np.array([np.lexsort(tokens.T[::-1])[i] for i in ((0,) if (tokens == tokens[0]).all() else (0, -1))])
         for rows, edge in ((tied, [None] * len(tied)), (ends, [tokens[i].tobytes() for i in ends])):
-            columns = [table[n].take(pa.array(rows)).combine_chunks() for n in ("doc", "start", "alone")]
+            columns = [table[n].take(pa.array(rows)).combine_chunks() for n in ("doc", "start")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(edge, type=pa.binary())], schema=ties_arrow)
 
-    order = [*names, "doc", "start"]
-    found = materialize(rows.repartitionByRange(buckets, *order).mapInArrow(sort_bucket, ties_schema), "suffix-ties")
+    found = materialize(rows.repartitionByRange(buckets, *names, "doc", "start").mapInArrow(sort_bucket, ties_schema), "ties")
     edges = found.where("edge is not null")
     shared = edges.groupBy("edge").count().where("count > 1").select("edge")
-    return found.where("edge is null").select("doc", "start").unionByName(
-        edges.where("alone").join(shared, "edge").select("doc", "start"))
+    ties = found.where("edge is null").select("doc", "start").unionByName(edges.join(shared, "edge").select("doc", "start"))
+    return ties.select("doc", F.col("start").alias("first"), F.col("start").alias("last"))
 
 
 def _cut(length: int, with_text: bool):
     """Per-row removal of the marked strings."""
     def make():
-        def row(key, data, marks, starts):
-            edges = np.zeros(len(data) + 1, dtype=np.int64)
-            whole = [m for m in marks if m["repeats"]]
-            first = np.array([m["first"] for m in whole] + (starts or []), dtype=np.int64)
-            last = np.array([m["last"] for m in whole] + (starts or []), dtype=np.int64)
-            np.add.at(edges, first, 1)
-            np.add.at(edges, last + length, -1)
+        def row(doc, size, packed, marks):
+            data, edges = _unpack(packed, size), np.zeros(size + 1, dtype=np.int64)
+            np.add.at(edges, [m["first"] for m in marks], 1)
+            np.add.at(edges, [m["last"] + length for m in marks], -1)
             gone = np.cumsum(edges[:-1]) > 0
-            kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
+            kept = data[~gone].tobytes()
             runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-            return (key, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(),
+            return (doc, size - len(kept), runs, hashlib.sha256(kept).hexdigest(),
                     kept.decode("utf-8", "ignore") if with_text else None)
 
         return row
@@ -233,33 +293,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, with_text: bool = True, i
     ``with_text`` is off.  A null text counts as empty.  A row that occurs
     twice repeats itself.  Other columns are not read; ids may be null.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("doc"),
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.hash(text_col).alias("hash")).alias("doc"),
                        utf8(F.col(text_col)).alias("bytes"))
-    found = materialize(_find_stretches(rows, length), "stretches")
-    anchors = materialize(
-        found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"))
-        .where("n > 1").drop("n"), "anchors")
-    found = materialize(found.join(anchors, "anchor"), "repeated-anchors")
-    copies = materialize(
-        found.where("differ").groupBy("anchor", "content").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("lowest")), "stretch-copies")
-    marks = found.where("not differ").select("doc", "first", "last", F.lit(True).alias("repeats"), F.lit(False).alias("compare"))
-    marks = marks.unionByName(found.where("differ").join(copies, ["anchor", "content"]).select(
-        "doc", "first", "last", (F.col("n") > 1).alias("repeats"),
-        (F.struct("doc", "first") == F.col("lowest")).alias("compare")))
-    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "repeats", "compare")).alias("marks"))
-    plain = F.col("marks").isNull()
-    marked = materialize(rows.join(marks, "doc", "left").select(
-        "doc", F.length("bytes").cast("long").alias("n_bytes"), F.when(plain, F.sha2("bytes", 256)).alias("sha256"),
-        F.when(~plain, F.col("bytes")).alias("bytes"), "marks"), "marked-texts")
-    starts = _compare_suffixes(marked.where("marks is not null"), length).groupBy("doc").agg(
-        F.collect_list("start").alias("starts"))
-    cut = map_rows(
-        marked.where("marks is not null").join(starts, "doc", "left").select("doc.id", "bytes", "marks", "starts"),
-        f"{id_col} {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",
-        _cut(length, with_text))
-    return cut.unionByName(marked.where("marks is null").select(
-        F.col("doc.id").alias(id_col), "n_bytes", F.lit(0).cast("long").alias("n_removed"),
-        F.lit(0).cast("long").alias("n_spans"), F.col("sha256").alias("kept_sha256"),
-        F.lit(None).cast("string").alias("kept_text")))
+    doc = rows.schema["doc"].dataType.simpleString()
+    marks = materialize(_settle(materialize(_find_stretches(rows, length), "stretches")), "marks")
+    packed = map_rows(rows, f"doc {doc}, n_bytes long, sha256 string, packed binary", lambda: _pack)
+    found = marks.groupBy("doc").agg(F.collect_list(F.when(F.col("compare"), F.struct("first", "last", "at"))).alias("marks"))
+    texts = materialize(packed.join(found, "doc", "left").select(
+        "doc", "n_bytes", "sha256", F.when(F.col("marks").isNotNull(), F.col("packed")).alias("packed"), "marks"), "marked-texts")
+    open_texts = texts.where(F.size("marks") > 0).select("doc", "n_bytes", "packed", "marks")
+    blocks = materialize(_settle(materialize(_find_blocks(open_texts, length), "blocks")), "marks")
+    ties = _compare_suffixes(_texts_with(texts, blocks.where("compare").select("doc", "first", "last")), length)
+    spans = ties.unionByName(marks.where("repeats").select("doc", "first", "last")).unionByName(
+        blocks.where("repeats").select("doc", "first", "last"))
+    cut = map_rows(_texts_with(texts, spans).dropDuplicates(["doc"]),
+                   f"doc {doc}, n_removed long, n_spans long, kept_sha256 string, kept_text string", _cut(length, with_text))
+    none = F.lit(0).cast("long")
+    return texts.select("doc", "n_bytes", "sha256").join(cut, "doc", "left").select(
+        F.col("doc.id").alias(id_col), "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept_text")
