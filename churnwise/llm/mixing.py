@@ -22,7 +22,7 @@ from churnwise.llm.linear_text import labelled_sample, linear_scorer
 from churnwise.session import materialize
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], domain_col: str = "domain", max_rows: int = 20_000,
+def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], domain_col: str = "domain", max_rows: int = 10_000,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``tokens``, ``posterior``) of each document; the posterior has one share for each of ``domains``.
 
@@ -34,7 +34,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
     rows = labelled_sample(docs, labels, ["_domain"], max_rows, id_col, text_col)
     weights, intercepts = np.zeros((len(domains), 1 << 17)), np.zeros(len(domains))
     if rows.take(1):
-        model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=25).fit(rows)
+        model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(rows)
         found = model.coefficientMatrix.toArray()
         weights[:len(found)], intercepts[:len(found)] = found, model.interceptVector.toArray()
         intercepts[len(found):] = -50.0  # domains without examples
