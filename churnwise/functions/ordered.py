@@ -1,8 +1,7 @@
 """Running totals, next-row values and row numbers in a global order, at scale.
 
-A window ordered over a whole table runs in one task.  That is only done
-when a count has shown the table to be small; otherwise the ordering column
-is cut into ranges whose bounds are approximate quantiles (a small array
+A window ordered over a whole table runs in one task.  Instead, the ordering
+column is cut into ranges whose bounds are approximate quantiles (a small array
 brought to the Spark driver), per-range totals give each range its offset,
 and the windows run only inside a range.  The rows must already be
 aggregated to one row per ordering value (for example per distinct score).
@@ -16,11 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Tables of at most this many rows (one per distinct ordering value) are
-# ordered in a single window; larger ones are cut into ranges.
-ONE_TASK_ROW_LIMIT = 1_000_000
-
-
 def _range_index(value: Column, bounds: list, descending: bool) -> Column:
     """Index of the range holding ``value`` given sorted ascending bounds."""
     if not bounds:
@@ -40,8 +34,6 @@ def global_running(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     * ``row_index``: the 0-based position.
     """
     spark = df.sparkSession
-    if ranges is None and df.count() <= ONE_TASK_ROW_LIMIT:
-        return _single_window(df, order_col, sum_cols, lead_cols, descending)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
     bounds = []
@@ -53,7 +45,7 @@ def global_running(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
 
     firsts = ranged.groupBy("_range").agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count(F.lit(1)).alias("_rows"),
         *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols],
         *[(F.max_by if descending else F.min_by)(F.col(c), F.col(order_col)).alias(f"_first_{c}")
           for c in lead_cols],
@@ -63,7 +55,7 @@ def global_running(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     wn = Window.orderBy("_range")
     offsets = firsts.select(
         "_range",
-        F.coalesce(F.sum("_n").over(wr), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_rows").over(wr), F.lit(0)).alias("_off_rows"),
         *[F.coalesce(F.sum(f"_tot_{c}").over(wr), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
         *[F.lead(f"_first_{c}").over(wn).alias(f"_nextfirst_{c}") for c in lead_cols],
     )
@@ -73,23 +65,5 @@ def global_running(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     cols = [F.col(c) for c in df.columns]
     cols += [(F.col(f"_off_{c}") + F.sum(c).over(wc)).alias(f"cum_{c}") for c in sum_cols]
     cols += [F.coalesce(F.lead(c).over(w), F.col(f"_nextfirst_{c}")).alias(f"next_{c}") for c in lead_cols]
-    cols += [(F.col("_off_n") + F.row_number().over(w) - 1).alias("row_index")]
+    cols += [(F.col("_off_rows") + F.row_number().over(w) - 1).alias("row_index")]
     return out.select(*cols)
-
-
-def _single_window(df: DataFrame, order_col: str, sum_cols: Sequence[str], lead_cols: Sequence[str],
-                   descending: bool) -> DataFrame:
-    """The same columns from one ordered window, for a table of checked, bounded size."""
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    w = Window.orderBy(order)
-    wc = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.col(c) for c in df.columns]
-    cols += [F.sum(c).over(wc).alias(f"cum_{c}") for c in sum_cols]
-    cols += [F.lead(c).over(w).alias(f"next_{c}") for c in lead_cols]
-    cols += [(F.row_number().over(w) - 1).cast("long").alias("row_index")]
-    return df.select(*cols)
-
-
-def number_rows(df: DataFrame, order_col: str, descending: bool = False) -> DataFrame:
-    """Add ``row_index``, the 0-based position in the order of ``order_col``."""
-    return global_running(df, order_col, [], [], descending)

@@ -24,10 +24,6 @@ from churnwise.session import materialize
 # Buckets per group; each holds about 1/BUCKETS of a group's distinct values.
 BUCKETS = 256
 
-# Groups with at most this many distinct values are aggregated in one buffer
-# (a map of value to count, bounded by this limit); wider groups are bucketed.
-IN_BUFFER_DISTINCT_LIMIT = 200_000
-
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                       buckets: int = BUCKETS) -> DataFrame:
@@ -37,19 +33,9 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     # The value counts feed several passes below; written once, they are not recomputed.
     counts = materialize(df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
                          .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), "value-counts")
-    widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= IN_BUFFER_DISTINCT_LIMIT:
-        return _in_buffer(counts, keys, probs)
     return _bucketed(counts, keys, probs, buckets)
 
 
-def _in_buffer(counts: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
-    """Exact percentiles from (value, count) rows, for groups of checked width."""
-    return counts.groupBy(*keys).agg(
-        F.sum("_c").alias("n"),
-        F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_c")).alias("percentiles"))
-
-
 def _bucketed(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int) -> DataFrame:
     """Exact percentiles of arbitrarily wide groups through bucket offsets."""
     cuts = [i / buckets for i in range(1, buckets)]

@@ -25,15 +25,15 @@ def key_hash(key: Column, seed: int) -> Column:
 def class_quotas(class_counts: dict[int, int], test_size: float) -> dict[int, int]:
     """Test rows per class: ceil(test_size x n) in all, shared by largest remainder.
 
-    Each class gets the floor of its exact share of the test rows; the rows
-    left over go to the classes with the largest remainders (ties to the
-    smaller class value).
+    Each class gets the floor of ``test_size`` times its rows; the rows left
+    over go to the classes with the largest remainders (ties to the smaller
+    class value).
     """
     n = sum(class_counts.values())
     if n == 0:
         return {c: 0 for c in class_counts}
-    n_test = math.ceil(test_size * n)
-    exact = {c: Fraction(n_test * k, n) for c, k in class_counts.items()}
+    n_test = math.ceil(Fraction(str(test_size)) * n)
+    exact = {c: Fraction(str(test_size)) * k for c, k in class_counts.items()}
     quota = {c: math.floor(v) for c, v in exact.items()}
     left = n_test - sum(quota.values())
     order = sorted(class_counts, key=lambda c: (-(exact[c] - quota[c]), c))

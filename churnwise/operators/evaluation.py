@@ -95,7 +95,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
         F.sum(F.col("pos").cast("double") * (F.col("cum_neg") - F.col("neg"))).alias("_above"),
         F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_tied"),
     )
-    n_below = F.col("P") * F.col("N") - F.col("_above") - F.col("_tied")
+    n_below = F.col("P").cast("double") * F.col("N") - F.col("_above") - F.col("_tied")
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
                  (n_below + F.lit(0.5) * F.col("_tied")) / (F.col("P").cast("double") * F.col("N")))
     return agg.select(auc.alias("roc_auc"))

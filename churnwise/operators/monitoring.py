@@ -194,34 +194,36 @@ def detect_drift(ref: DataFrame, new: DataFrame, numeric: Sequence[str],
                       "new_categories", "missing_categories")
 
 
-def drift_report(drift: DataFrame) -> DataFrame:
-    """One report line per feature plus an overall recommendation line.
+def drift_report(drift: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Readable lines: one per feature in the given order, then an overall recommendation.
 
-    Columns: line_no, line.  The recommendation is to retrain when any
-    feature drifts, else to keep monitoring.
+    Columns: line_no, feature (null in the last line), status, line.  The
+    recommendation is to retrain when any feature drifts.
     """
-    psi_text = F.when(F.col("psi").isNull(), F.lit("n/a")).otherwise(F.format_string("%.4f", F.col("psi")))
+    number = lambda c: F.coalesce(F.format_string("%.2f", F.col(c)), F.lit("n/a"))
+    names = lambda label, c: F.when(F.size(c) > 0, F.concat(F.lit(f"; {label}: "), F.array_join(c, ", "))).otherwise("")
+    numeric = F.concat(F.lit(", mean "), number("ref_mean"), F.lit(" to "), number("new_mean"),
+                       F.lit(", deviation "), number("ref_std"), F.lit(" to "), number("new_std"))
+    psi = F.when(F.col("psi").isNull(), "undefined").otherwise(F.format_string("%.4f", F.col("psi")))
     lines = drift.select(
-        F.lit(1).alias("_part"), F.col("feature"),
-        F.format_string("%s (%s): PSI %s, %s", F.col("feature"), F.col("feature_type"), psi_text,
-                        F.upper(F.col("status"))).alias("line"),
-    )
-    summary = drift.agg(
-        F.count_if(F.col("drift_detected")).alias("_n"), F.count(F.lit(1)).alias("_all")
-    ).select(
-        F.lit(2).alias("_part"), F.lit(None).cast("string").alias("feature"),
-        F.when(F.col("_n") > 0, F.format_string(
-            "%d of %d features drifted: retraining recommended", F.col("_n"), F.col("_all")))
-        .otherwise(F.format_string("No drift in %d features: keep monitoring", F.col("_all")))
-        .alias("line"),
-    )
-    return lines.unionByName(summary).orderBy("_part", "feature").select("line")
-
-
-def retrain_recommended(drift: DataFrame) -> DataFrame:
-    """One row: whether any feature drifts, and how many."""
-    return drift.agg(F.bool_or("drift_detected").alias("retrain"),
-                     F.count_if(F.col("drift_detected")).alias("drifted_features"))
+        F.array_position(F.array(*map(F.lit, order)), F.col("feature")).cast("int").alias("line_no"), "feature", "status",
+        F.concat(F.col("feature"), F.lit(": "), F.col("status"), F.lit(", PSI "), psi,
+                 F.when(F.col("feature_type") == "numerical", numeric).otherwise(F.concat(
+                     names("new", "new_categories"), names("missing", "missing_categories")))).alias("line"))
+    drifted = F.count_if("drift_detected")
+    overall = drift.agg(drifted.alias("_n")).select(
+        F.lit(len(order) + 1).alias("line_no"), F.lit(None).cast("string").alias("feature"),
+        F.when(F.col("_n") > 0, "drift").otherwise("stable").alias("status"),
+        F.when(F.col("_n") > 0, F.format_string("%d features drifted: retraining is recommended", F.col("_n")))
+        .otherwise("No feature drifted: the model is stable").alias("line"))
+    return lines.unionByName(overall).orderBy("line_no")
+
+
+def upload_summary(predictions: DataFrame) -> DataFrame:
+    """One row for scored people: customers, predicted churners and mean churn probability."""
+    return predictions.agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum("is_churn"), F.lit(0)).cast("long").alias("predicted_churners"),
+        F.avg("churn_probability").alias("avg_churn_probability"))
 
 
 # ---------------------------------------------------------------------------
@@ -304,7 +306,7 @@ def prediction_summary(pred: DataFrame, group_keys: Sequence[str] = (),
     out = pred.groupBy(*group_keys).agg(*aggs)
     cols = list(group_keys) + ([time_col] if time_col else []) + [
         "total_predictions", "predicted_churners",
-        (F.col("predicted_churners") / F.col("total_predictions")).alias("churn_rate"),
+        F.try_divide("predicted_churners", "total_predictions").alias("churn_rate"),
         "avg_churn_probability", "high_risk_customers", "medium_risk_customers", "low_risk_customers"]
     return out.select(*cols)
 
@@ -470,8 +472,8 @@ def retraining_triggers(drift: DataFrame, performance: DataFrame, trained_at: dt
     drifted = drift.agg(F.coalesce(F.bool_or("drift_detected"), F.lit(False)).alias("data_drift"))
     perf = performance.filter(F.col("metric") == "f1").agg(
         F.coalesce(F.bool_or(F.col("value_drop") > F.lit(f1_drop)), F.lit(False)).alias("performance"))
-    schedule = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") >= F.add_months(
-        F.lit(trained_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"), 1).cast("timestamp_ntz")
+    schedule = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") >= F.lit(
+        trained_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") + F.make_ym_interval(F.lit(0), F.lit(1))
     row = drifted.crossJoin(perf).select("data_drift", "performance", schedule.alias("schedule"))
     row = row.withColumn("retrain", F.col("data_drift") | F.col("performance") | F.col("schedule"))
     return row.select(F.explode(F.array(*[

@@ -273,7 +273,7 @@ def value_histogram(values: DataFrame, bins: int = 50) -> DataFrame:
     nn = values.filter(v.isNotNull())
     ranges = nn.groupBy("column_name").agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    guess = F.least(F.floor((v - F.col("lo")) / width).cast("int"), F.lit(bins - 1))
+    guess = F.least(F.floor(F.try_divide(v - F.col("lo"), width)).cast("int"), F.lit(bins - 1))
     # Align the arithmetic guess with the printed bounds: lower <= v < upper.
     g = F.col("_guess")
     fixed = (F.when((g > 0) & (v < F.col("lo") + g * width), g - 1)

@@ -29,7 +29,7 @@ from churnwise.session import materialize, new_output_dir
 from churnwise.sources import requests, sinks
 from churnwise.streaming import jobs as streams
 from churnwise.sources.schemas import ORDER_TABLES, PREDICTIONS
-from churnwise.sources.tables import read_clean, read_order_tables, read_table, read_transaction_file
+from churnwise.sources.tables import read_clean, read_order_tables, read_transaction_file, table_path
 
 # As-of time of the point-in-time feature jobs.
 FEATURES_AS_OF = dt.datetime(2023, 7, 1, 0, 0, 0)
@@ -117,7 +117,8 @@ def baseline_training_table(spark: SparkSession, data_dir: str,
 
 
 def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in ORDER_TABLES}
+    """The raw order tables with the columns that are stored, declared or not."""
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in ORDER_TABLES}
 
 
 def _order_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -758,7 +759,12 @@ def log_prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines of the yearly drift check, ending with the retrain recommendation."""
-    return mon.drift_report(detect_yearly_feature_drift(spark, data_dir))
+    return mon.drift_report(detect_yearly_feature_drift(spark, data_dir), DEFAULT_CONFIG.features)
+
+
+def served_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines of the drift of served features, ending with the retrain recommendation."""
+    return mon.drift_report(detect_served_feature_drift(spark, data_dir), DEFAULT_CONFIG.features)
 
 
 def performance_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Used where a result is read by several jobs (statistics first, then the
     main pass): the lineage is cut once instead of recomputed per job, and
-    the written table survives the loss of executors.
+    the written table survives the loss of executors.  It is deleted when the
+    application ends.
     """
     path = new_output_dir(df.sparkSession, name)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

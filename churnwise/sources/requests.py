@@ -18,9 +18,9 @@ from churnwise.functions.times import parse_time
 from churnwise.sources.schemas import TRANSACTION, TRANSACTION_FIELDS, TRANSACTION_REQUIRED
 
 # Numbers as JSON numbers or text with an optional sign, a dot for decimals and an exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integers as JSON integers or integer text.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 BODY_SCHEMA = T.StructType([
     T.StructField("current_date", T.StringType()),

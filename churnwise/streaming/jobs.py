@@ -51,12 +51,11 @@ SUMMARY_RECORD = T.StructType([
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) arriving in ``folder``."""
-    reader = (spark.readStream.schema(schemas.RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream the Parquet files of ``table`` in ``folder``: ``<table>*.parquet``, single files or folders of parts."""
+    reader = spark.readStream.schema(schemas.RAW_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _dedupe(stream: DataFrame, key: str, time_col: str, watermark: str | None) -> DataFrame:
@@ -95,9 +94,11 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
                      "received_at", dedup_watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read once for both outputs
         pred, rejected = score_request_batch(batch, model, cfg)
         pred.write.mode("overwrite").parquet(f"{out_dir}/predictions/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _triggered(writer, available_now).start()
