@@ -39,12 +39,12 @@ class BoostingParams:
     """Boosted-tree settings of the churn classifier.
 
     MLlib grows trees depth-wise, so the leaf limit of a leaf-wise booster is
-    approximated by ``max_depth`` (depth 5 allows at most 32 leaves).
+    kept by ``max_depth`` (depth 4 allows at most 16 of the 31 leaves).
     """
 
     rounds: int = 300
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 4
     min_rows_per_leaf: int = 20
     feature_fraction: float = 0.8
     row_fraction: float = 1.0

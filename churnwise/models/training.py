@@ -46,7 +46,7 @@ def boosted_trees(params: BoostingParams = DEFAULT_CONFIG.boosting, label: str =
 
     The per-row boosting state is checkpointed every 10 rounds, so a long fit
     has a short lineage and survives lost executors.  Node ids are not cached:
-    for trees of depth 5 re-walking a tree is cheaper than maintaining them.
+    for such shallow trees re-walking a tree is cheaper than maintaining them.
     """
     return GBTClassifier(
         featuresCol=FEATURES_COL, labelCol=label, maxIter=params.rounds, stepSize=params.learning_rate,

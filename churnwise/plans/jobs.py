@@ -695,19 +695,14 @@ def tune_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CO
                rounds_grid: tuple[int, ...] = (100, 300),
                rate_grid: tuple[float, ...] = (0.03, 0.05), folds: int = 5) -> DataFrame:
     """Cross-validated AUC of boosted-tree settings; the best is refitted and saved."""
-    run = trained_model(spark, data_dir, cfg)
-    table = sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA)
-    train_part, _ = split_training_table(spark, table, cfg)
+    train_part, _ = split_training_table(spark, labelled_table(spark, data_dir, cfg), cfg)
+    train_part = materialize(train_part, "tuning-rows")
     work = new_output_dir(spark, "churn-tuning")
     grid = selection.tune_boosting(spark, train_part, f"{work}/folds", rounds_grid, rate_grid, folds, cfg)
     best = grid[grid["is_best"]].iloc[0]
     params = replace(cfg.boosting, rounds=int(best["rounds"]), learning_rate=float(best["learning_rate"]))
     tuned_cfg = replace(cfg, boosting=params)
-    if params == cfg.boosting:
-        # The best setting is the one already trained on these rows: the fit is deterministic.
-        model, _ = training.load_model(spark, run.model_path)
-    else:
-        model = training.train(train_part, tuned_cfg)
+    model = training.train(train_part, tuned_cfg)
     training.save_model(model, f"{work}/model", tuned_cfg, version=next_version(cfg.model_version))
     return spark.createDataFrame(grid, TUNING_SCHEMA)
 
