@@ -23,6 +23,22 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A row's id and a hash of its text, so that rows which share an id are told apart.  Null ids sort last."""
+    key = docs[id_col]
+    return F.struct(key.isNull().alias("missing"), key.alias("id"), F.xxhash64(docs[text_col]).alias("hash"))
+
+
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` as (row, text), with the row key in place of the id."""
+    return docs.select(row_key(docs, id_col, text_col).alias("row"), docs[text_col].alias("text"))
+
+
+def without_rows(docs: DataFrame, rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without those whose key is in the column ``row`` of ``rows``."""
+    return docs.join(rows, row_key(docs, id_col, text_col) == rows["row"], "left_anti")
+
+
 def to_batch(rows: list[tuple], arrow: pa.Schema) -> pa.RecordBatch:
     """An Arrow batch of row tuples."""
     columns = list(zip(*rows)) if rows else [()] * len(arrow)

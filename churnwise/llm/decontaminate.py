@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.columns import map_rows, utf8
+from churnwise.llm.columns import keyed_texts, map_rows, utf8, without_rows
+from churnwise.session import materialize
 
 #: Windows broadcast at once.
 BLOCK_WINDOWS = 500_000
@@ -143,8 +144,8 @@ def _scanner(index, last: bool):
     return make
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that are not contaminated, unchanged.  Documents with a null id are kept."""
-    found = find_contamination(docs, items, id_col=id_col, **options)
-    bad = found.where("contaminated").select(F.col(id_col).alias("_contaminated_id"))
-    return docs.join(bad, docs[id_col] == bad["_contaminated_id"], "left_anti")
+def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        **options) -> DataFrame:
+    """The documents that are not contaminated, unchanged.  Each row is judged by its own text, whatever its id."""
+    found = find_contamination(keyed_texts(docs, id_col, text_col), items, id_col="row", **options)
+    return without_rows(docs, materialize(found.where("contaminated").select("row"), "contaminated-rows"), id_col, text_col)

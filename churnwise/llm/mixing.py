@@ -24,20 +24,24 @@ from churnwise.session import materialize
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], domain_col: str = "domain", max_rows: int = 10_000,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ``tokens``, ``posterior``) of each document; the posterior has one share for each of ``domains``.
+    """(id, ``text_hash``, ``tokens``, ``posterior``) of each document; the posterior has one share for each of ``domains``.
 
     The classifier is fitted on at most ``max_rows`` rows of ``labels`` whose
-    domain is listed.  With no such row, all domains are equally likely.
+    domain is listed.  With no such row, all domains are equally likely; a
+    domain without rows has a probability close to zero.
     """
     index = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
     labels = labels.where(F.col(domain_col).isin(domains)).select(id_col, index.cast("double").alias("_domain"))
     rows = labelled_sample(docs, labels, ["_domain"], max_rows, id_col, text_col)
     weights, intercepts = np.zeros((len(domains), 1 << 17)), np.zeros(len(domains))
-    if rows.take(1):
+    seen = [int(r[0]) for r in rows.select("_domain").distinct().collect()]
+    if seen:
+        intercepts[:] = -50.0
+        intercepts[seen] = 0.0
+    if len(seen) > 1:
         model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(rows)
         found = model.coefficientMatrix.toArray()
-        weights[:len(found)], intercepts[:len(found)] = found, model.interceptVector.toArray()
-        intercepts[len(found):] = -50.0  # domains without examples
+        weights[seen], intercepts[seen] = found[seen], model.interceptVector.toArray()[seen]
     shared = docs.sparkSession.sparkContext.broadcast((weights, intercepts))
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -45,14 +49,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
         weights, intercepts = shared.value
         score = linear_scorer(weights)
 
-        def row(key, text):
+        def row(key, text_hash, text):
             raw = np.array(score(text)) + intercepts
             odds = np.exp(raw - raw.max())
-            return key, len(split_words(text)), (odds / odds.sum()).tolist()
+            return key, text_hash, len(split_words(text)), (odds / odds.sum()).tolist()
 
         return row
 
-    return map_rows(docs.select(F.col(id_col), utf8(F.col(text_col))), f"{id_col} {kind}, tokens long, posterior array<double>", make)
+    return map_rows(docs.select(F.col(id_col), F.xxhash64(text_col), utf8(F.col(text_col))),
+                    f"{id_col} {kind}, text_hash long, tokens long, posterior array<double>", make)
 
 
 def _rate(posterior: Column, steps: list[list[float]]) -> Column:
@@ -87,9 +92,10 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], tolerance: float
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float], domain_col: str = "domain",
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, ``tokens`` (words), ``posterior`` (in the order of ``weights``) and ``rate``.
+    """One row per input row: id, ``text_hash``, ``tokens`` (words), ``posterior`` (in the order of ``weights``) and ``rate``.
 
-    The rate is how often training should see the document.  Null and empty
+    The rate is how often training should see the document.  The hash of the
+    text tells apart rows that share an id.  Null and empty
     texts have no tokens and sway nothing.  Other columns are not read.
     """
     members = domain_posteriors(docs, labels, list(weights), domain_col, id_col=id_col, text_col=text_col)

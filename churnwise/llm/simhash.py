@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from churnwise.llm.columns import map_rows, to_batch, utf8
+from churnwise.llm.columns import keyed_texts, map_rows, row_key, to_batch, utf8, without_rows
 from churnwise.llm.components import connected_components
 from churnwise.session import materialize
 
@@ -159,8 +159,16 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, s
         id_col, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One document of each group of near-duplicates, the one of smallest id.  Documents with a null id are kept."""
-    found = link_near_duplicates(docs, id_col=id_col, **options)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_repeated_id"))
-    return docs.join(extra, docs[id_col] == extra["_repeated_id"], "left_anti")
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each group of near-duplicates, unchanged: the one of smallest id, null ids last.
+
+    Rows that share an id are told apart by their texts; of a row that occurs
+    several times, one is kept.
+    """
+    found = materialize(link_near_duplicates(keyed_texts(docs, id_col, text_col), id_col="row", **options), "simhash-groups")
+    chosen = found.where("row = component_id").groupBy("row").count()
+    repeated = materialize(chosen.where("count > 1").select("row"), "simhash-repeated-rows")
+    others = found.where("row != component_id").select("row").unionByName(repeated)
+    key = row_key(docs, id_col, text_col)
+    once = docs.withColumn("_row_key", key).join(repeated, F.col("_row_key") == repeated["row"], "left_semi")
+    return without_rows(docs, others, id_col, text_col).unionByName(once.dropDuplicates(["_row_key"]).drop("_row_key"))

@@ -18,7 +18,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.columns import map_rows, utf8
+from churnwise.llm.columns import keyed_texts, map_rows, utf8, without_rows
 from churnwise.llm.linear_text import FEATURES, labelled_sample, linear_scorer
 from churnwise.session import materialize
 
@@ -100,8 +100,7 @@ def predict_categories(docs: DataFrame, chain: Sequence[tuple[float, list[float]
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents that the chain does not reject, unchanged.  Documents with a null id are kept."""
+    """The documents that the chain does not reject, unchanged.  Each row is judged by its own text, whatever its id."""
     chain = train_chain(docs, labels, id_col=id_col, text_col=text_col, **options)
-    bad = predict_categories(docs, chain, id_col=id_col, text_col=text_col).where("rejected")
-    bad = materialize(bad.select(F.col(id_col).alias("_toxic_id")), "toxic-ids")
-    return docs.join(bad, docs[id_col] == bad["_toxic_id"], "left_anti")
+    bad = predict_categories(keyed_texts(docs, id_col, text_col), chain, id_col="row").where("rejected")
+    return without_rows(docs, materialize(bad.select("row"), "toxic-rows"), id_col, text_col)

@@ -3,7 +3,8 @@
 Each stage takes (spark, documents, data folder) and returns a DataFrame that
 is written before the next stage reads it, so a run can resume after any stage
 and survives lost executors.  All stages but the last return the columns of
-the documents.  Documents with a null id pass the filters.
+the documents.  Rows are told apart by id and text, so null and repeated ids
+are handled like any other.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.columns import keyed_texts, row_key
 from churnwise.llm.decontaminate import remove_contaminated
 from churnwise.llm.mixing import mix_to_targets
 from churnwise.llm.queries import DOMAIN_WEIGHTS, domain_labels
@@ -35,9 +37,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     ``n_chars`` follows the text; documents of which nothing is left are dropped.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("kept_text").alias("_kept"))
-    cut = materialize(cut.dropDuplicates(["_id"]), "cut-texts")
-    joined = docs.join(cut, F.col("doc_id") == F.col("_id"), "left").where("_kept is null or _kept != ''")
+    cut = remove_repeats(keyed_texts(docs, "doc_id", "text"), id_col="row").where("n_removed > 0")
+    cut = materialize(cut.select(F.col("row").alias("_row"), F.col("kept_text").alias("_kept")).dropDuplicates(["_row"]), "cut-texts")
+    joined = docs.join(cut, row_key(docs, "doc_id", "text") == cut["_row"], "left").where("_kept is null or _kept != ''")
     changed = {"text": F.coalesce("_kept", "text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept")).cast(docs.schema["n_chars"].dataType)
@@ -55,9 +57,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Documents whose rate is zero are dropped.
     """
     rates = mix_to_targets(docs, domain_labels(spark.read.parquet(f"{data_dir}/labels.parquet")), DOMAIN_WEIGHTS)
-    rates = rates.groupBy(F.col("doc_id").alias("_id")).agg(F.max("rate").alias("_rate"))
-    joined = docs.drop("rate").join(rates, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumnRenamed("_rate", "rate").drop("_id").where("rate > 0")
+    rates = rates.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("rate").alias("_rate"))
+    joined = docs.drop("rate").join(rates, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    return joined.withColumnRenamed("_rate", "rate").drop("_id", "_hash").where("rate > 0")
 
 
 STAGES = [

@@ -89,9 +89,11 @@ def test_simhash_links_match_brute_force(spark):
         group = lower
     assert {i: (r.fingerprint, r.component_id) for i, r in got.items()} == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
     assert len(set(group.values())) < len(prints) - 10
-    kept = keep_one_of_each(spark.createDataFrame([*rows, (None, "one two", None, None)], SCHEMA))
+    # A lone text without an id, a copy without an id, a repeated row, and an id given to two texts.
+    more = [(None, "quite another text", None, None), (None, "one two", None, None), rows[0], (min(group.values()), "an id used twice", None, None)]
+    kept = keep_one_of_each(spark.createDataFrame([*rows, *more], SCHEMA))
     assert kept.columns == ["doc_id", "text", "kept_text", "first"]
-    assert {r.doc_id for r in kept.collect()} == {*group.values(), None}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([*set(group.values()), None, min(group.values())])
 
 
 def test_components_of_chains_and_stars(spark):
