@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -53,14 +55,19 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] =
             chain.append((50.0 if share else -50.0, [0.0] * (FEATURES + len(earlier))))
             rows = rows.withColumn(f"_p_{category}", F.lit(share))
         else:
-            model = _fit(rows, category, earlier)
-            chain.append((model.intercept, model.coefficients.toArray().tolist()))
+            seen = [rows]
             if category != categories[-1]:
+                parts = [rows.where(F.col("_fold") != fold) for fold in range(folds)]
+                seen += [part if part.select(category).distinct().count() > 1 else rows for part in parts]
+            # The fits are independent chains of small jobs, so they run side by side.
+            with ThreadPool(len(seen)) as pool:
+                model, *judges = pool.map(inheritable_thread_target(rows.sparkSession)(
+                    lambda part: _fit(part, category, earlier)), seen)
+            chain.append((model.intercept, model.coefficients.toArray().tolist()))
+            if judges:
                 unseen = []
-                for fold in range(folds):
+                for fold, judge in enumerate(judges):
                     held = _with_inputs(rows.where(F.col("_fold") == fold), earlier)
-                    seen = rows.where(F.col("_fold") != fold)
-                    judge = _fit(seen if seen.select(category).distinct().count() > 1 else rows, category, earlier)
                     unseen.append(judge.transform(held).select(*rows.columns, vector_to_array("_p")[1].alias(f"_p_{category}")))
                 rows = unseen[0]
                 for part in unseen[1:]:
