@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -25,10 +26,13 @@ _SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _CAPITALS = bytes(range(65, 91))
 
 
-def word_features(word: bytes) -> set[int]:
+def word_features(word: bytes) -> list[int]:
     """Positions of a word and its beginnings."""
-    parts = [word, *(word[:n] + b"*" for n in BEGINNINGS if len(word) >= n)]
-    return {zlib.crc32(p) % (FEATURES - MEASURES) for p in parts}
+    found = [zlib.crc32(word) % (FEATURES - MEASURES)]
+    for n in BEGINNINGS:
+        if len(word) >= n:
+            found.append(zlib.crc32(word[:n] + b"*") % (FEATURES - MEASURES))
+    return found
 
 
 def count_words(text: bytes) -> tuple[Counter, float, list[float]]:
@@ -66,30 +70,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     return materialize(rows.select("_id", *columns, vector("_text").alias("features")), "labelled-sample")
 
 
-def linear_scorer(weights: np.ndarray) -> Callable[[bytes], list[float]]:
-    """A function from a text to the weighted sums of its features, one for each row of ``weights``.
+def linear_scorer(weights: np.ndarray) -> Callable[[Counter, float, list[float]], np.ndarray]:
+    """A function from what ``count_words`` finds to the weighted sums of the features, one for each row of ``weights``.
 
-    The sums of words seen before are kept in a bounded cache.
+    The sums of words seen before are kept in a table of bounded size, which
+    only a single text with more distinct words can exceed.
     """
-    columns, tail = weights.T, weights[:, FEATURES - MEASURES:FEATURES]
-    used = set(np.flatnonzero(np.abs(columns).sum(axis=1)).tolist())
-
-    class Sums(dict):
-        def __missing__(self, word: bytes):
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            hit = used & word_features(word)
-            self[word] = value = columns[list(hit)].sum(axis=0) if hit else None
-            return value
-
-    sums = Sums()
-
-    def score(text: bytes) -> list[float]:
-        counts, norm, measures = count_words(text)
-        total = tail @ np.array(measures)
-        for word, n in counts.items():
-            if (value := sums[word]) is not None:
-                total = total + value * (n / norm)
-        return total.tolist()
+    by_feature, tail = np.ascontiguousarray(weights[:, :FEATURES].T), weights[:, FEATURES - MEASURES:FEATURES]
+    places: dict[bytes, int] = {}
+    sums = np.empty((_CACHED_WORDS, len(weights)))
+
+    def add_words(words: list[bytes]) -> None:
+        found = [word_features(w) for w in words]
+        ends = np.cumsum([len(f) for f in found])
+        begin, flat = len(places), np.fromiter(chain.from_iterable(found), dtype=np.int64, count=ends[-1])
+        sums[begin:begin + len(words)] = np.add.reduceat(by_feature[flat], np.r_[0, ends[:-1]])
+        places.update(zip(words, range(begin, begin + len(words))))
+
+    def score(counts: Counter, norm: float, measures: list[float]) -> np.ndarray:
+        nonlocal sums
+        fresh = [w for w in counts if w not in places]
+        if len(places) + len(fresh) > len(sums):
+            places.clear()
+            fresh, sums = list(counts), np.empty((max(_CACHED_WORDS, len(counts)), len(weights)))
+        if fresh:
+            add_words(fresh)
+        rows = np.fromiter(map(places.__getitem__, counts), dtype=np.int64, count=len(counts))
+        times = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
+        return tail @ np.array(measures) + times @ sums[rows] / norm
 
     return score

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import map_rows, utf8
-from churnwise.llm.decontaminate import split_words
-from churnwise.llm.linear_text import labelled_sample, linear_scorer
+from churnwise.llm.linear_text import count_words, labelled_sample, linear_scorer
 from churnwise.session import materialize
 
 
@@ -50,9 +49,10 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
         score = linear_scorer(weights)
 
         def row(key, text_hash, text):
-            raw = np.array(score(text)) + intercepts
+            counted = count_words(text)
+            raw = score(*counted) + intercepts
             odds = np.exp(raw - raw.max())
-            return key, text_hash, len(split_words(text)), (odds / odds.sum()).tolist()
+            return key, text_hash, counted[0].total(), (odds / odds.sum()).tolist()
 
         return row
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import keyed_texts, map_rows, utf8, without_rows
-from churnwise.llm.linear_text import FEATURES, labelled_sample, linear_scorer
+from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer
 from churnwise.session import materialize
 
 
@@ -88,7 +88,7 @@ def predict_categories(docs: DataFrame, chain: Sequence[tuple[float, list[float]
 
         def row(key, text):
             known: list[float] = []
-            for total, (intercept, later) in zip(score(text), links):
+            for total, (intercept, later) in zip(score(*count_words(text)).tolist(), links):
                 total += intercept + sum(w * p for w, p in zip(later, known))
                 known.append(1 / (1 + math.exp(-max(-500.0, min(500.0, total)))))
             return key, *known, bool(text) and known[-1] > threshold
