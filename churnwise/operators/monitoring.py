@@ -3,7 +3,7 @@
 Drift uses the population stability index (PSI).  All features are unpivoted
 to (feature, value) rows so one pass handles every feature; bin edges are a
 small per-feature table broadcast to the binning pass.  Live labels come
-from later orders through a day-bucketed range join, which never pairs every
+from later orders through a range join over blocks of time, which never pairs every
 log row with every order of a person.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_CONFIG, KEY, PERFORMANCE_BASELINE, ChurnConfig
 from churnwise.functions.quantiles import exact_percentiles
 from churnwise.functions.stats import safe_div, zero_div
-from churnwise.functions.times import as_timestamp, days_after
+from churnwise.functions.times import as_timestamp, days_after, micros_between
 from churnwise.operators import evaluation as ev
 
 # Smallest share used in PSI in place of an empty bin or category.
@@ -350,25 +350,31 @@ def realised_labels(log_rows: DataFrame, person_orders: DataFrame, horizon_days:
                     time_col: str = "logged_at", id_col: str = "prediction_id") -> DataFrame:
     """Add ``actual``: 0 if the person orders within [time, time + horizon], else 1.
 
-    Orders are reduced to one row per (person, day) with the day's first and
-    last purchase.  Each log row is expanded to the horizon's days and
-    equi-joined on (person, day), so the work is bounded by horizon x log rows
-    and never pairs a log row with all orders of a busy person.  On the first
-    day an order must be at or after the log time, on the last day at or
+    Time is cut into blocks as long as the horizon (at least a day), and orders
+    are reduced to one row per person and block with its first and last
+    purchase.  A horizon starts in one block and ends in the next, so each log
+    row looks up two blocks and never meets all orders of a busy person: in
+    the first an order must be at or after the log time, in the second at or
     before the horizon's end.
     """
-    days = (
+    width = F.lit(horizon_days * 86_400_000_000)
+
+    def block(time: Column) -> Column:
+        elapsed = micros_between(as_timestamp("1970-01-01 00:00:00"), time)
+        return elapsed - F.pmod(elapsed, width)
+
+    blocks = (
         person_orders.filter(F.col(KEY).isNotNull() & F.col("t").isNotNull())
-        .groupBy(KEY, F.to_date("t").alias("_day"))
+        .groupBy(KEY, block(F.col("t")).alias("_block"))
         .agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
     )
     start = F.col(time_col)
     end = days_after(start, horizon_days)
     probe = log_rows.select(
         F.col(id_col).alias("_row"), KEY, start.alias("_start"), end.alias("_end"),
-        F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("_day"))
+        F.explode(F.array(block(start), block(start) + width)).alias("_block"))
     hit = (
-        probe.join(days, [KEY, "_day"], "inner")
+        probe.join(blocks, [KEY, "_block"], "inner")
         .filter((F.col("_last") >= F.col("_start")) & (F.col("_first") <= F.col("_end")))
         .groupBy("_row").agg(F.lit(True).alias("_hit"))
     )

@@ -7,11 +7,13 @@ from pyspark.sql import types as T
 
 # Layout of timestamps without a time zone in written text files.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# A null is an empty field and an empty text a quoted one; any other mark keeps the reader from merging them.
+NULL_MARK = "\\N"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as a folder of headered text files and return the path."""
-    (df.write.mode(mode).option("header", True)
+    (df.write.mode(mode).option("header", True).option("escape", '"')
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
@@ -21,7 +23,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back with its fixed schema."""
-    return (spark.read.schema(schema).option("header", True)
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("multiLine", True).option("nullValue", NULL_MARK)
             .option("timestampNTZFormat", TIME_FORMAT)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -120,7 +120,7 @@ def read_transaction_file(spark: SparkSession, path: str) -> DataFrame:
     """Read an uploaded flat transaction file (headered text, twelve fields).
 
     The schema is fixed; time text is parsed with the accepted layouts and
-    unparseable values become null.
+    unparseable values become null.  Quoted fields may hold line breaks.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
@@ -131,5 +131,5 @@ def read_transaction_file(spark: SparkSession, path: str) -> DataFrame:
         T.StructField(f.name, T.StringType() if f.name == "order_purchase_timestamp" else f.dataType)
         for f in schemas.TRANSACTION.fields
     ])
-    raw = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(text_schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return raw.withColumn("order_purchase_timestamp", parse_time(F.col("order_purchase_timestamp")))

@@ -99,6 +99,22 @@ def test_realised_labels_at_the_horizon_edges(spark):
     assert got == {"p1": 1, "p2": 0, "p3": 1, "p4": 0, "p5": 1}
 
 
+def test_realised_labels_match_all_pairs(spark):
+    import datetime as dt
+    import random
+
+    # Made-up people and times over two years.
+    rng = random.Random(9)
+    time = lambda: dt.datetime(2022, 1, 1) + dt.timedelta(hours=rng.randrange(24 * 730))
+    log = [(f"p{i}", f"u{i % 40}", time()) for i in range(300)]
+    orders = [(f"u{rng.randrange(40)}", time()) for _ in range(150)]
+    got = mon.realised_labels(
+        spark.createDataFrame(log, "prediction_id string, customer_unique_id string, logged_at timestamp_ntz"),
+        spark.createDataFrame(orders, "customer_unique_id string, t timestamp_ntz"), 30).collect()
+    want = {p: int(not any(u == v and at <= t <= at + dt.timedelta(days=30) for v, t in orders)) for p, u, at in log}
+    assert {r.prediction_id: r.actual for r in got} == want and set(want.values()) == {0, 1}
+
+
 def test_retraining_decision_table(spark):
     import datetime as dt
 
