@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.config import DEFAULT_CONFIG, ChurnConfig
+from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig
 from churnwise.operators import evaluation as ev
 from churnwise.models import explain, selection, split, training
 from churnwise.operators import features as feat
@@ -605,12 +605,16 @@ def feature_importance(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DE
     return explain.feature_importance(spark, run.model_path, model, cfg)
 
 
-def test_part_shap(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Tree attributions of every test-part customer (long form)."""
+def test_part_shap(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG,
+                   likeliest: int | None = None) -> DataFrame:
+    """Tree attributions of the test-part customers (long form): all, or the ``likeliest`` to churn."""
     run = trained_model(spark, data_dir, cfg)
     model, _ = training.load_model(spark, run.model_path)
     table = sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA)
     _, test_part = split_training_table(spark, table, cfg)
+    if likeliest is not None:
+        top = training.class_one_probability(model, test_part).orderBy(F.desc("churn_probability"), KEY).limit(likeliest)
+        test_part = test_part.join(F.broadcast(top.select(KEY)), KEY, "left_semi")
     return explain.shap_values(spark, run.model_path, model, test_part, cfg)
 
 
@@ -621,10 +625,7 @@ def explain_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base value and ranked input contributions of the test customer most likely to churn."""
-    shap = test_part_shap(spark, data_dir)
-    top = shap.select("customer_unique_id", "log_odds").distinct().orderBy(
-        F.desc("log_odds"), "customer_unique_id").limit(1)
-    return explain.explain_customers(shap, top)
+    return explain.rank_contributions(test_part_shap(spark, data_dir, likeliest=1))
 
 
 def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "Recency") -> DataFrame:
@@ -635,7 +636,7 @@ def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "Recency"
 def shap_interaction_profile(spark: SparkSession, data_dir: str, feature: str = "Recency",
                              by: str = "Frequency") -> DataFrame:
     """Mean Recency attribution per bin of Frequency."""
-    return explain.shap_interaction_profile(test_part_shap(spark, data_dir), feature, by)
+    return explain.shap_interaction_profile(materialize(test_part_shap(spark, data_dir), "attributions"), feature, by)
 
 
 # ---------------------------------------------------------------------------
