@@ -27,7 +27,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
 
     The classifier is fitted on at most ``max_rows`` rows of ``labels`` whose
     domain is listed.  With no such row, all domains are equally likely; a
-    domain without rows has a probability close to zero.
+    domain without rows has a probability of exactly zero.
     """
     index = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
     labels = labels.where(F.col(domain_col).isin(domains)).select(id_col, index.cast("double").alias("_domain"))
@@ -35,7 +35,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
     weights, intercepts = np.zeros((len(domains), 1 << 17)), np.zeros(len(domains))
     seen = [int(r[0]) for r in rows.select("_domain").distinct().collect()]
     if seen:
-        intercepts[:] = -50.0
+        intercepts[:] = -np.inf
         intercepts[seen] = 0.0
     if len(seen) > 1:
         model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(rows)
@@ -77,13 +77,15 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], tolerance: float
     relative to the domain's size, by projected gradient descent.  A step is
     one distributed sum over all documents; only one number for each domain
     reaches the driver.  The mix keeps the corpus's number of tokens.  Domains
-    that no document belongs to are left out of the fit.
+    that no document belongs to are left out of the fit, and the others share
+    their weight in proportion.
     """
     wanted = np.array(list(weights.values()), dtype=float)
     steps: list[list[float]] = []
     expected = lambda rate: members.agg(*[F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(d))) for d in range(len(wanted))])
     sizes = np.array([x or 0.0 for x in expected(F.lit(1.0)).first()])
-    target, now = wanted / wanted.sum() * sizes.sum(), sizes
+    wanted = np.where(sizes > 0, wanted, 0.0)
+    target, now = wanted / (wanted.sum() or 1.0) * sizes.sum(), sizes
     while len(steps) < max_steps and sizes.sum() and np.abs(now - target).max() > tolerance * target.sum():
         steps.append(np.divide(now - target, sizes, out=np.zeros_like(sizes), where=sizes > 0).tolist())
         now = np.array(expected(_rate(F.col("posterior"), steps)).first(), dtype=float)

@@ -13,7 +13,7 @@ from churnwise.llm import decontaminate
 from churnwise.llm.decontaminate import find_contamination, remove_contaminated
 from churnwise.llm.imatch import compare_fingerprints
 from churnwise.llm.licenses import LICENSES, scan_documents
-from churnwise.llm.mixing import fit_rates
+from churnwise.llm.mixing import fit_rates, mix_to_targets
 from churnwise.llm.queries import URL_RULES
 from churnwise.llm.toxicity import predict_categories, train_chain
 from churnwise.llm.token_counts import count_tokens
@@ -156,3 +156,13 @@ def test_rates_reach_the_targets(spark):
     assert abs(sum(r.rate * r.tokens * r.posterior[0] for r in got) / total - 0.6) < 0.002
     assert abs(sum(r.rate * r.tokens * r.posterior[1] for r in got) / total - 0.4) < 0.002
     assert fit_rates(members.limit(0), {"a": 1.0, "b": 1.0}).collect() == []
+
+
+def test_a_domain_without_examples_leaves_the_other_rates_alone(spark):
+    """Invented texts whose domains already have their target shares; no label names the third domain."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"{'ab'[i % 4 == 0]}{rng.randrange(40)}" for _ in range(50)), None) for i in range(200)]
+    labels = spark.createDataFrame([(i, "b" if i % 4 == 0 else "a") for i in range(200)], "doc_id long, domain string")
+    got = mix_to_targets(spark.createDataFrame(rows, DOCS), labels, {"a": 0.72, "b": 0.24, "c": 0.04}).collect()
+    assert all(r.posterior[2] == 0 for r in got)
+    assert all(abs(r.rate - 1) < 0.1 for r in got)
