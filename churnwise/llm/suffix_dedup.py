@@ -22,6 +22,7 @@ All steps see whole texts; none of them gathers a group of copies in one task.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -312,3 +313,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, with_text: bool = True, i
     return texts.select("doc", "n_bytes", "sha256").join(cut, "doc", "left").select(
         F.col("doc.id").alias(id_col), "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
         F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept_text")
+
+
+def cut_passages(docs: DataFrame, words: int = 51, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ``kept_text``) of the texts that lose a repeated passage of ``words`` words or of ``length`` bytes.
+
+    Short words are filled up with null characters until any ``words`` words
+    are at least ``length`` bytes long, so one search finds both kinds.  So
+    passages of a few words less are cut too if many of their words are long.
+    The texts that are cut lose null characters of their own.
+    """
+    width = -(-(length + 1) // words) - 1
+    short = re.compile(rf"(?<!\S)\S{{1,{max(1, width - 1)}}}(?!\S)")
+
+    def make():
+        return lambda key, text: (key, short.sub(lambda word: word[0].ljust(width, "\0"), text or ""))
+
+    filled = map_rows(docs.select(id_col, text_col), f"{id_col} {docs.schema[id_col].dataType.simpleString()}, {text_col} string", make)
+    cut = remove_repeats(filled, length, id_col=id_col, text_col=text_col).where("n_removed > 0")
+    return cut.select(id_col, F.replace("kept_text", F.lit("\0"), F.lit("")).alias("kept_text"))

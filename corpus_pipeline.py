@@ -17,7 +17,7 @@ from churnwise.llm.decontaminate import remove_contaminated
 from churnwise.llm.mixing import mix_to_targets
 from churnwise.llm.queries import DOMAIN_WEIGHTS, domain_labels
 from churnwise.llm.simhash import keep_one_of_each
-from churnwise.llm.suffix_dedup import remove_repeats
+from churnwise.llm.suffix_dedup import cut_passages
 from churnwise.llm.toxicity import remove_toxic
 from churnwise.session import materialize
 
@@ -33,11 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """With passages of 400 bytes that occur elsewhere cut out of the texts.
+    """With passages of over 50 words, or of 400 bytes, that occur elsewhere cut out of the texts.
 
     ``n_chars`` follows the text; documents of which nothing is left are dropped.
     """
-    cut = remove_repeats(keyed_texts(docs, "doc_id", "text"), id_col="row").where("n_removed > 0")
+    cut = cut_passages(keyed_texts(docs, "doc_id", "text"), id_col="row")
     cut = materialize(cut.select(F.col("row").alias("_row"), F.col("kept_text").alias("_kept")).dropDuplicates(["_row"]), "cut-texts")
     joined = docs.join(cut, row_key(docs, "doc_id", "text") == cut["_row"], "left").where("_kept is null or _kept != ''")
     changed = {"text": F.coalesce("_kept", "text")}

@@ -54,3 +54,13 @@ def test_a_stage_takes_an_empty_table(spark, folder, stage):
     docs = spark.createDataFrame([], SCHEMA)
     found = stage(spark, docs, folder)
     assert found.count() == 0 and found.columns[:5] == docs.columns
+
+
+def test_repeats_of_51_short_words_are_cut(spark, folder):
+    rng = random.Random(11)
+    prose = lambda: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(30))
+    passage, shorter = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 51), ("s", 40)))
+    docs = spark.createDataFrame([(i, f"{prose()}\n{passage} {prose()} {shorter} {prose()}", 0, None, None) for i in range(2)], SCHEMA)
+    texts = [r.text for r in corpus_pipeline.cut_repeats(spark, docs, folder).collect()]
+    assert len(texts) == 2
+    assert all("p25" not in t and shorter in t and "\0" not in t for t in texts)
