@@ -58,10 +58,18 @@ PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
 
+#: How the terms that follow a copyright notice begin.
+_TERMS = r"(?=everyone\s+is\s+permitted|permission\s+is\s+hereby|permission\s+to\s+use|redistribution\s+and\s+use)"
+#: A copyright notice names a sign or a year; it ends where the terms begin, or else with its line.
+_NOTICE = (r"(?im)^\W*(?:copyright\s*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year)\b)|\(c\)\s*(?:copyright\b|\d{4}\b)|©)"
+           rf"(?:[\s\S]{{0,300}}?{_TERMS}|.*$)")
+_TITLE = rf"(?i)\A\s*(?:[\w-]+\s+){{1,5}}licen[cs]e(?:\s+\([\w -]+\))?\s*{_TERMS}"
+
+
 def canonical_text(text: Column) -> Column:
-    """Lower-cased words with single spaces: no punctuation, copyright lines or licence names used as titles."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?im)^\W*(copyright\b|\(c\)|©).*$", " ")
-    text = F.regexp_replace(text, r"(?i)\A\s*(the )?[\w-]+ licen[cs]e( \([\w-]+\))?\s*\n", " ")
+    """Lower-cased words with single spaces: no punctuation, copyright notices or licence names used as titles."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), _NOTICE, " ")
+    text = F.regexp_replace(text, _TITLE, " ")
     text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\s\p{Punct}“”‘’–—]+", " "), F.lit(" "))
     for found, same in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {found} "), F.lit(f" {same} "))

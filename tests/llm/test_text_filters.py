@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 
@@ -115,6 +116,16 @@ def test_licenses_match_whole_texts_and_lines(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_licenses_match_at_any_line_width(spark):
+    """Every width puts other words, "copyright" among them, at the start of a line; the holder is made up."""
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n"))
+    rows = [(f"{name} {width}", f"{name} License\n\nCopyright (c) 2020 Somebody Made-Up\n\n{wrap(text, width)}\n")
+            for name, text in LICENSES for width in (*range(60, 90), 10_000)]
+    got = scan_documents(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows)
+    assert [r.doc_id for r in got if r.license != r.doc_id.split()[0]] == []
+
+
 def test_archives_store_each_payload_once(spark):
     pages = [(i, f"http://a/{i} \r\nX: y", html) for i, html in enumerate(["<p>é\r\n\r\nWARC/1.1\r\n</p>", "same", None, "same", "", "same"])] + [(None, None, "same")]
     path = new_output_dir(spark, "archive-test")
