@@ -8,7 +8,11 @@ Notices inside documents are found by treating each line as a text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from functools import reduce
+from importlib.resources import files
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +37,7 @@ NOTICES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
 ]
 
-#: Whole licence texts, by SPDX identifier.
+#: Short whole licence texts, by SPDX identifier; the folder ``license_texts`` holds the longer ones.
 LICENSES = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -59,21 +63,47 @@ PERFORMANCE OF THIS SOFTWARE."""),
 
 
 #: How the terms that follow a copyright notice begin.
-_TERMS = r"(?=everyone\s+is\s+permitted|permission\s+is\s+hereby|permission\s+to\s+use|redistribution\s+and\s+use)"
+_TERMS = r"(?=everyone\s+is\s+permitted|permission\s+is\s+(?:hereby|granted)|permission\s+to\s+use|redistribution\s+and\s+use)"
 #: A copyright notice names a sign or a year; it ends where the terms begin, or else with its line.
-_NOTICE = (r"(?im)^\W*(?:copyright\s*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year)\b)|\(c\)\s*(?:copyright\b|\d{4}\b)|©)"
+#: Notices to be filled in may stand anywhere and end with the placeholder of the name.
+_NOTICE = (r"(?im)(?:^\W*)?copyright\s*\(c\)\s*<?(?:year|19yy|19xx)>?\s+<?(?:name\s+of\s+author|your\s+name)\b>?|"
+           r"^\W*(?:copyright\s*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year)\b)|\(c\)\s*(?:copyright\b|\d{4}\b)|©)"
            rf"(?:[\s\S]{{0,300}}?{_TERMS}|.*$)")
 _TITLE = rf"(?i)\A\s*(?:[\w-]+\s+){{1,5}}licen[cs]e(?:\s+\([\w -]+\))?\s*{_TERMS}"
+#: Names of holders inside the terms, between words that never change.
+_HOLDER = r" (neither the names? of|provided by|in no event shall|as is and) .{1,150}? (nor the names of|as is|be liable|disclaims) "
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-cased words with single spaces: no punctuation, copyright notices or licence names used as titles."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), _NOTICE, " ")
-    text = F.regexp_replace(text, _TITLE, " ")
+def license_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of all known whole licences, in each form in which they are handed out.
+
+    Those with instructions after the terms are also known without them, and
+    numbered conditions are also known without numbers.
+    """
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("churnwise.llm").joinpath("license_texts").iterdir()
+              if f.name.endswith(".txt")]
+    found = [*LICENSES, *stored]
+    found += [(name, text[:end.end()]) for name, text in found if (end := re.search("END OF TERMS AND CONDITIONS", text))]
+    return found + [(name, re.sub(r"(?m)^\s*\d+\. ", "", text)) for name, text in found if name.startswith("BSD")]
+
+
+def _plain_words(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\s\p{Punct}“”‘’–—]+", " "), F.lit(" "))
     for found, same in EQUIVALENT.items():
         text = F.replace(text, F.lit(f" {found} "), F.lit(f" {same} "))
-    return F.trim(text)
+    return text
+
+
+def canonical_text(text: Column) -> Column:
+    """Lower-cased words with single spaces: no punctuation, copyright notices or licence names used as titles.
+
+    Licences with notices, titles or holders' names to remove all speak of
+    copyright, so other texts skip the search for these.
+    """
+    text = F.coalesce(text, F.lit(""))
+    legal = reduce(or_, [text.contains(sign) for sign in ("copyright", "Copyright", "COPYRIGHT", "(c)", "(C)", "©")])
+    terms = F.regexp_replace(F.regexp_replace(text, _NOTICE, " "), _TITLE, " ")
+    return F.trim(F.when(legal, F.regexp_replace(_plain_words(terms), _HOLDER, " $1 holder $2 ")).otherwise(_plain_words(text)))
 
 
 def known_digests(texts: DataFrame) -> DataFrame:
@@ -94,14 +124,16 @@ def match_licenses(texts: DataFrame, known: DataFrame, text_col: str = "text") -
         known, F.col("_form") == F.col("_digest"), "left").drop("_form", "_digest")
 
 
-def scan_documents(docs: DataFrame, licenses: Iterable[tuple[str, str]] = tuple(LICENSES + NOTICES), id_col: str = "doc_id",
+def scan_documents(docs: DataFrame, licenses: Iterable[tuple[str, str]] | None = None, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per document: id, ``license`` (of the entire text) and ``notices`` (sorted licences that a line states).
 
     Documents need distinct ids; rows that share one get the notices of all of
-    them.  Null texts have neither.  Other columns are not read.
+    them.  Null texts have neither.  Other columns are not read.  ``licenses``
+    (identifier, text) replaces the known texts and notices.
     """
-    known = known_digests(docs.sparkSession.createDataFrame(list(licenses), "license string, text string"))
+    licenses = license_texts() + NOTICES if licenses is None else list(licenses)
+    known = known_digests(docs.sparkSession.createDataFrame(licenses, "license string, text string"))
     docs = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     lines = docs.select(id_col, F.explode(F.split("text", r"\r?\n")).alias("text")).where(F.length("text") > 0)
     notices = match_licenses(lines, known).where("license is not null").groupBy(F.col(id_col).alias("_id")).agg(

@@ -13,7 +13,7 @@ import pytest
 from churnwise.llm import decontaminate
 from churnwise.llm.decontaminate import find_contamination, remove_contaminated
 from churnwise.llm.imatch import compare_fingerprints
-from churnwise.llm.licenses import LICENSES, scan_documents
+from churnwise.llm.licenses import LICENSES, license_texts, scan_documents
 from churnwise.llm.mixing import fit_rates, mix_to_targets
 from churnwise.llm.queries import URL_RULES
 from churnwise.llm.toxicity import predict_categories, train_chain
@@ -126,6 +126,19 @@ def test_licenses_match_at_any_line_width(spark):
     assert [r.doc_id for r in got if r.license != r.doc_id.split()[0]] == []
 
 
+def test_common_licenses_are_known_in_full(spark):
+    """Each stored text joined into lines of another width, and the BSD terms with a made-up holder."""
+    join = lambda text, width: "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in text.split("\n\n"))
+    texts = license_texts()
+    rows = [(f"{name} {width}", join(text, width)) for name, text in texts for width in (66, 78, 100, 10_000)]
+    bsd = dict(texts[::-1])["BSD-3-Clause"].replace("of the University", "of Made-Up Works").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+    rows += [("BSD-3-Clause holder", "BSD 3-Clause License\n\n" + bsd.replace("(c) The Regents", "(c) 2020, Made-Up Works"))]
+    got = scan_documents(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.license for r in got} >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0",
+                                        "CC0-1.0", "CC-BY-SA-4.0"}
+    assert [r.doc_id for r in got if r.license != r.doc_id.split()[0]] == []
+
+
 def test_archives_store_each_payload_once(spark):
     pages = [(i, f"http://a/{i} \r\nX: y", html) for i, html in enumerate(["<p>é\r\n\r\nWARC/1.1\r\n</p>", "same", None, "same", "", "same"])] + [(None, None, "same")]
     path = new_output_dir(spark, "archive-test")
