@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.decontaminate import find_contamination
+from churnwise.llm.filter_audit import audit_filters, mark_repeats, measure_texts
 from churnwise.llm.imatch import compare_fingerprints
 from churnwise.llm.licenses import scan_documents
 from churnwise.llm.mixing import mix_to_targets
@@ -20,7 +21,7 @@ from churnwise.llm.token_counts import count_tokens
 from churnwise.llm.toxicity import predict_categories, train_chain
 from churnwise.llm.url_filter import filter_urls
 from churnwise.llm.warc import read_archives, write_archives
-from churnwise.session import new_output_dir
+from churnwise.session import materialize, new_output_dir
 
 #: Hosts and path prefixes of the crawl: commercial sites are allowed, some language editions are not.
 URL_RULES = [
@@ -97,3 +98,24 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how often to use it so that the domains' tokens reach their target shares."""
     return mix_to_targets(_table(spark, data_dir, "documents"), domain_labels(_table(spark, data_dir, "labels")), DOMAIN_WEIGHTS)
+
+
+#: Quality filters by letter, each with the condition that a document fails it: too short, repetitive, shouting,
+#: holding markup symbols, or a copy of an earlier document.
+QUALITY_FILTERS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_chars",
+    "D": "n_symbols > 0",
+    "E": "is_repeat",
+}
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each quality filter removes at each step of every order of the filters."""
+    rows = mark_repeats(materialize(measure_texts(_table(spark, data_dir, "documents"), "lang"), "measured-texts"))
+    labels = _table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = rows.join(labels, F.col("doc_id") == F.col("_id"), "left")
+    return audit_filters(rows, {name: F.expr(failed) for name, failed in QUALITY_FILTERS.items()},
+                         {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
