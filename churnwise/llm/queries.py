@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnwise.llm.decontaminate import find_contamination
 from churnwise.llm.filter_audit import audit_filters, mark_repeats, measure_texts
 from churnwise.llm.imatch import compare_fingerprints
+from churnwise.llm.language_id import identify_languages, train_languages
 from churnwise.llm.licenses import scan_documents
 from churnwise.llm.mixing import mix_to_targets
 from churnwise.llm.simhash import link_near_duplicates
@@ -119,3 +120,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.join(labels, F.col("doc_id") == F.col("_id"), "left")
     return audit_filters(rows, {name: F.expr(failed) for name, failed in QUALITY_FILTERS.items()},
                          {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its language by a model that learns from two thirds of the documents; the others are marked ``held_out``."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_languages(docs.where(~held_out).select("lang", "text"))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
