@@ -44,30 +44,49 @@ def count_words(text: bytes) -> tuple[Counter, float, list[float]]:
                           norm / total, float(bool(counts))]
 
 
-def text_vector(text: bytes) -> SparseVector:
-    """The features of one text, for training."""
+def text_features(text: bytes) -> dict[int, float]:
+    """The features of one text, by position, for training."""
     counts, norm, measures = count_words(text)
     found: Counter = Counter()
     for word, n in counts.items():
         for i in word_features(word):
             found[i] += n / norm
     found.update({FEATURES - MEASURES + i: x for i, x in enumerate(measures) if x})
-    return SparseVector(FEATURES, dict(found))
+    return dict(found)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text") -> tuple[DataFrame, np.ndarray]:
     """``columns`` and ``features`` of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     Rows with a null label are left out.  The chosen labels are few enough to
-    be broadcast, so the documents are scanned but not moved.
+    be broadcast, so the documents are scanned but not moved.  The vectors
+    hold only the features that two or more of these documents have, which
+    keeps the fits small; their positions among all features are returned too.
     """
     chosen = labels.dropna(subset=[id_col, *columns]).select(F.col(id_col).alias("_id"), *columns)
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    vector = F.udf(lambda text: text_vector(bytes(text)), VectorUDT())
+    found = F.udf(lambda text: text_features(bytes(text)), "map<int, double>")
     rows = docs.select(F.col(id_col).alias("_doc"), utf8(F.col(text_col)).alias("_text")).join(
         F.broadcast(chosen), F.col("_doc") == F.col("_id"))
-    return materialize(rows.select("_id", *columns, vector("_text").alias("features")), "labelled-sample")
+    rows = materialize(rows.select("_id", *columns, found("_text").alias("_found")), "labelled-texts")
+    common = rows.select(F.explode(F.map_keys("_found")).alias("place")).groupBy("place").count().where("count > 1")
+    places = np.array(sorted(r.place for r in common.collect()), dtype=np.int64)
+    index = rows.sparkSession.sparkContext.broadcast({place: i for i, place in enumerate(places.tolist())})
+
+    def narrow(found):
+        known = index.value
+        return SparseVector(max(1, len(known)), {known[i]: x for i, x in found.items() if i in known})
+
+    return materialize(rows.select("_id", *columns, F.udf(narrow, VectorUDT())("_found").alias("features")), "labelled-sample"), places
+
+
+def spread_weights(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Weights of the features at ``places`` as weights of all features; those of further inputs still follow."""
+    known = len(places)
+    full = np.zeros((*weights.shape[:-1], FEATURES))
+    full[..., places] = weights[..., :known]
+    return np.concatenate([full, weights[..., max(1, known):]], axis=-1)
 
 
 def linear_scorer(weights: np.ndarray) -> Callable[[Counter, float, list[float]], np.ndarray]:

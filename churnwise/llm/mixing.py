@@ -9,6 +9,7 @@ only as far as the targets ask.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import map_rows, utf8
-from churnwise.llm.linear_text import count_words, labelled_sample, linear_scorer
+from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer, spread_weights
 from churnwise.session import materialize
 
 
@@ -31,15 +32,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
     """
     index = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
     labels = labels.where(F.col(domain_col).isin(domains)).select(id_col, index.cast("double").alias("_domain"))
-    rows = labelled_sample(docs, labels, ["_domain"], max_rows, id_col, text_col)
-    weights, intercepts = np.zeros((len(domains), 1 << 17)), np.zeros(len(domains))
+    rows, places = labelled_sample(docs, labels, ["_domain"], max_rows, id_col, text_col)
+    weights, intercepts = np.zeros((len(domains), FEATURES)), np.zeros(len(domains))
     seen = [int(r[0]) for r in rows.select("_domain").distinct().collect()]
     if seen:
         intercepts[:] = -np.inf
         intercepts[seen] = 0.0
     if len(seen) > 1:
         model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(rows)
-        found = model.coefficientMatrix.toArray()
+        found = spread_weights(model.coefficientMatrix.toArray(), places)
         weights[seen], intercepts[seen] = found[seen], model.interceptVector.toArray()[seen]
     shared = docs.sparkSession.sparkContext.broadcast((weights, intercepts))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -73,22 +74,39 @@ def _rate(posterior: Column, steps: list[list[float]]) -> Column:
 def fit_rates(members: DataFrame, weights: Mapping[str, float], tolerance: float = 1e-3, max_steps: int = 60) -> DataFrame:
     """``members`` (id, tokens, posterior) with ``rate``.
 
-    Minimises the squared errors of the domains' expected tokens, each
-    relative to the domain's size, by projected gradient descent.  A step is
-    one distributed sum over all documents; only one number for each domain
-    reaches the driver.  The mix keeps the corpus's number of tokens.  Domains
-    that no document belongs to are left out of the fit, and the others share
-    their weight in proportion.
+    Minimises the squared errors of the domains' expected tokens by projected
+    gradient descent, until each domain is within ``tolerance`` of its own
+    target.  A step is one distributed sum over all documents, which also
+    gives how the domains overlap in the documents still used; scaled by
+    that, a step goes straight to the targets unless it meets rates of zero.
+    Only these few numbers reach the driver.  The mix keeps the corpus's
+    number of tokens.  Domains that no document belongs to are left out of
+    the fit, and the others share their weight in proportion.  A warning says
+    so if the steps run out before the targets are met.
     """
     wanted = np.array(list(weights.values()), dtype=float)
-    steps: list[list[float]] = []
-    expected = lambda rate: members.agg(*[F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(d))) for d in range(len(wanted))])
-    sizes = np.array([x or 0.0 for x in expected(F.lit(1.0)).first()])
-    wanted = np.where(sizes > 0, wanted, 0.0)
-    target, now = wanted / (wanted.sum() or 1.0) * sizes.sum(), sizes
-    while len(steps) < max_steps and sizes.sum() and np.abs(now - target).max() > tolerance * target.sum():
-        steps.append(np.divide(now - target, sizes, out=np.zeros_like(sizes), where=sizes > 0).tolist())
-        now = np.array(expected(_rate(F.col("posterior"), steps)).first(), dtype=float)
+    domains, steps = range(len(wanted)), []
+
+    def measure(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and the tokens that each two domains share in documents still used."""
+        share = [F.get("posterior", F.lit(d)) for d in domains]
+        rated = members.withColumn("_rate", rate)
+        used = F.when(F.col("_rate") > 0, F.col("tokens")).otherwise(0)
+        found = rated.agg(*[F.sum(F.col("_rate") * F.col("tokens") * p) for p in share],
+                          *[F.sum(used * p * q) for p in share for q in share]).first()
+        found = np.array([x or 0.0 for x in found])
+        return found[:len(wanted)], found[len(wanted):].reshape(len(wanted), -1)
+
+    now, overlap = measure(F.lit(1.0))
+    wanted = np.where(now > 0, wanted, 0.0)
+    target = wanted / (wanted.sum() or 1.0) * now.sum()
+    off = lambda: (np.abs(now - target) > tolerance * target).any()
+    while off() and len(steps) < max_steps:
+        steps.append(np.linalg.lstsq(overlap, now - target, rcond=None)[0].tolist())
+        now, overlap = measure(_rate(F.col("posterior"), steps))
+    if off():
+        reached = {d: round(x, 4) for d, x in zip(weights, (now / (now.sum() or 1.0)).tolist())}
+        warnings.warn(f"the mix does not reach its target weights; it has {reached}", stacklevel=2)
     return members.withColumn("rate", _rate(F.col("posterior"), steps))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import keyed_texts, map_rows, utf8, without_rows
-from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer
+from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer, spread_weights
 from churnwise.session import materialize
 
 
@@ -44,7 +44,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] =
     ``max_rows`` labelled documents.  A category without examples of both
     values is predicted as its share.
     """
-    rows = labelled_sample(docs, labels, categories, max_rows, id_col, text_col)
+    rows, places = labelled_sample(docs, labels, categories, max_rows, id_col, text_col)
     rows = rows.withColumn("_fold", F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(folds)))
     chain, earlier = [], []
     for category in categories:
@@ -54,7 +54,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] =
             rows = rows.withColumn(f"_p_{category}", F.lit(share))
         else:
             model = _fit(rows, category, earlier)
-            chain.append((model.intercept, model.coefficients.toArray().tolist()))
+            chain.append((model.intercept, spread_weights(model.coefficients.toArray(), places).tolist()))
             if category != categories[-1]:
                 unseen = []
                 for fold in range(folds):

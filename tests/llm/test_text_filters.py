@@ -190,3 +190,22 @@ def test_a_domain_without_examples_leaves_the_other_rates_alone(spark):
     got = mix_to_targets(spark.createDataFrame(rows, DOCS), labels, {"a": 0.72, "b": 0.24, "c": 0.04}).collect()
     assert all(r.posterior[2] == 0 for r in got)
     assert all(abs(r.rate - 1) < 0.1 for r in got)
+
+
+def test_a_small_target_is_reached_within_its_own_size(spark):
+    """A domain of 1% ends within 1% of that share, although it lies mixed into the others."""
+    rng = random.Random(10)
+    members = spark.createDataFrame(
+        [(i, rng.randint(1, 500), [0.9 - p, 0.1, p]) for i, p in enumerate(rng.choices([0.001, 0.05, 0.6], k=400))],
+        "doc_id long, tokens long, posterior array<double>")
+    got = fit_rates(members, {"a": 0.89, "b": 0.1, "c": 0.01}).collect()
+    share = sum(r.rate * r.tokens * r.posterior[2] for r in got) / sum(r.tokens for r in got)
+    assert abs(share - 0.01) < 0.0001
+    assert all(r.rate >= 0 for r in got)
+
+
+def test_an_unreachable_target_is_reported(spark):
+    """Every document is half of each domain, so no rates give one of them more."""
+    members = spark.createDataFrame([(1, 10, [0.5, 0.5]), (2, 30, [0.5, 0.5])], "doc_id long, tokens long, posterior array<double>")
+    with pytest.warns(UserWarning, match="does not reach"):
+        fit_rates(members, {"a": 0.9, "b": 0.1}, max_steps=5)
