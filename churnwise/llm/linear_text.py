@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,49 +44,78 @@ def count_words(text: bytes) -> tuple[Counter, float, list[float]]:
                           norm / total, float(bool(counts))]
 
 
-def text_features(text: bytes) -> dict[int, float]:
-    """The features of one text, by position, for training."""
+def text_features(text: bytes) -> tuple[list[int], list[float]]:
+    """Positions and values of the features of one text, for training."""
     counts, norm, measures = count_words(text)
     found: Counter = Counter()
     for word, n in counts.items():
         for i in word_features(word):
             found[i] += n / norm
     found.update({FEATURES - MEASURES + i: x for i, x in enumerate(measures) if x})
-    return dict(found)
+    return list(found), list(found.values())
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> tuple[DataFrame, np.ndarray]:
-    """``columns`` and ``features`` of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
+                    text_col: str = "text") -> DataFrame:
+    """``columns``, ``places`` and ``values`` (the features) of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     Rows with a null label are left out.  The chosen labels are few enough to
-    be broadcast, so the documents are scanned but not moved.  The vectors
-    hold only the features that two or more of these documents have, which
-    keeps the fits small; their positions among all features are returned too.
+    be broadcast, so the documents are scanned but not moved.
     """
     chosen = labels.dropna(subset=[id_col, *columns]).select(F.col(id_col).alias("_id"), *columns)
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    found = F.udf(lambda text: text_features(bytes(text)), "map<int, double>")
+    found = F.udf(lambda text: text_features(bytes(text)), "places array<int>, values array<double>")
     rows = docs.select(F.col(id_col).alias("_doc"), utf8(F.col(text_col)).alias("_text")).join(
         F.broadcast(chosen), F.col("_doc") == F.col("_id"))
-    rows = materialize(rows.select("_id", *columns, found("_text").alias("_found")), "labelled-texts")
-    common = rows.select(F.explode(F.map_keys("_found")).alias("place")).groupBy("place").count().where("count > 1")
-    places = np.array(sorted(r.place for r in common.collect()), dtype=np.int64)
-    index = rows.sparkSession.sparkContext.broadcast({place: i for i, place in enumerate(places.tolist())})
+    return materialize(rows.select("_id", *columns, found("_text").alias("_found")), "labelled-sample").select("_id", *columns, "_found.*")
 
-    def narrow(found):
-        known = index.value
-        return SparseVector(max(1, len(known)), {known[i]: x for i, x in found.items() if i in known})
 
-    return materialize(rows.select("_id", *columns, F.udf(narrow, VectorUDT())("_found").alias("features")), "labelled-sample"), places
+def _fit_softmax(places: Sequence[np.ndarray], values: Sequence[np.ndarray], target: np.ndarray, classes: int, inputs: int,
+                 steps: int = 1600, max_passes: int = 20, rate: float = 0.5, penalty: float = 0.05, batch: int = 128) -> np.ndarray:
+    """Weights (class, input), the intercept last, by gradient steps that shrink per input (AdaGrad).
 
+    About ``steps`` batches are seen, in at most ``max_passes`` over the rows.
+    The L1 penalty weighs less the more rows there are.
+    """
+    ends = np.cumsum([0, *map(len, places)])
+    place, value = np.concatenate(places), np.concatenate(values)
+    weights, slopes = np.zeros((inputs + 1, classes)), np.full((inputs + 1, classes), 1e-8)
+    rng, sparsity, batches = np.random.default_rng(0), penalty / len(target), -(-len(target) // batch)
+    passes = min(max_passes, -(-steps // batches))
+    for rows in (r for _ in range(passes) for r in np.array_split(rng.permutation(len(target)), batches)):
+        at = np.concatenate([np.arange(ends[r], ends[r + 1]) for r in rows])
+        owner = np.repeat(np.arange(len(rows)), ends[rows + 1] - ends[rows])
+        used, column = np.unique(place[at], return_inverse=True)
+        raw = np.stack([np.bincount(owner, value[at] * w[column], minlength=len(rows)) for w in weights[used].T], axis=1) + weights[-1]
+        odds = np.exp(raw - raw.max(axis=1, keepdims=True))
+        error = odds / odds.sum(axis=1, keepdims=True)
+        error[np.arange(len(rows)), target[rows]] -= 1
+        error /= len(rows)
+        slope = np.stack([np.bincount(column, value[at] * e[owner], minlength=len(used)) for e in error.T], axis=1)
+        slopes[used] += slope ** 2
+        step = rate / np.sqrt(slopes[used])
+        moved = weights[used] - step * slope
+        weights[used] = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
+        slopes[-1] += error.sum(axis=0) ** 2
+        weights[-1] -= rate / np.sqrt(slopes[-1]) * error.sum(axis=0)
+    return weights.T
+
+
+def fit_classifiers(rows: DataFrame, classes: int, inputs: int = FEATURES) -> dict[int, np.ndarray]:
+    """Logistic regressions, one for each ``model`` among ``rows`` (model, target, places, values).
+
+    Each gives weights by class and input, with the intercept last.  The
+    models are fitted side by side, each in one task, since their rows are a
+    labelled sample of bounded size; one Spark job replaces one for each
+    gradient step.
+    """
+    def fit(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("_id", kind="stable")
+        weights = _fit_softmax(found["places"].tolist(), found["values"].tolist(), found["target"].to_numpy(), classes, inputs)
+        return pd.DataFrame({"model": [key[0]], "weights": [weights.tobytes()]})
 
-def spread_weights(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Weights of the features at ``places`` as weights of all features; those of further inputs still follow."""
-    known = len(places)
-    full = np.zeros((*weights.shape[:-1], FEATURES))
-    full[..., places] = weights[..., :known]
-    return np.concatenate([full, weights[..., max(1, known):]], axis=-1)
+    fitted = rows.select("_id", "model", "target", "places", "values").groupBy("model").applyInPandas(fit, "model int, weights binary")
+    return {model: np.frombuffer(bytes(weights)).reshape(classes, -1) for model, weights in fitted.collect()}
 
 
 def linear_scorer(weights: np.ndarray) -> Callable[[Counter, float, list[float]], np.ndarray]:

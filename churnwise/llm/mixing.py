@@ -14,11 +14,12 @@ from collections.abc import Mapping
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import map_rows, utf8
-from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer, spread_weights
+from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer
 from churnwise.session import materialize
 
 
@@ -31,16 +32,18 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
     domain without rows has a probability of exactly zero.
     """
     index = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
-    labels = labels.where(F.col(domain_col).isin(domains)).select(id_col, index.cast("double").alias("_domain"))
-    rows, places = labelled_sample(docs, labels, ["_domain"], max_rows, id_col, text_col)
+    labels = labels.where(F.col(domain_col).isin(domains)).select(id_col, index.cast("int").alias("_domain"))
+    rows = labelled_sample(docs, labels, ["_domain"], max_rows, id_col, text_col)
     weights, intercepts = np.zeros((len(domains), FEATURES)), np.zeros(len(domains))
-    seen = [int(r[0]) for r in rows.select("_domain").distinct().collect()]
+    seen = [r[0] for r in rows.select("_domain").distinct().collect()]
     if seen:
         intercepts[:] = -np.inf
         intercepts[seen] = 0.0
     if len(seen) > 1:
-        model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(rows)
-        found = spread_weights(model.coefficientMatrix.toArray(), places)
+        vector = F.udf(lambda places, values: SparseVector(FEATURES, dict(zip(places, values))), VectorUDT())
+        model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(
+            rows.select("_domain", vector("places", "values").alias("features")))
+        found = model.coefficientMatrix.toArray()
         weights[seen], intercepts[seen] = found[seen], model.interceptVector.toArray()[seen]
     shared = docs.sparkSession.sparkContext.broadcast((weights, intercepts))
     kind = docs.schema[id_col].dataType.simpleString()
@@ -78,7 +81,8 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], tolerance: float
     gradient descent, until each domain is within ``tolerance`` of its own
     target.  A step is one distributed sum over all documents, which also
     gives how the domains overlap in the documents still used; scaled by
-    that, a step goes straight to the targets unless it meets rates of zero.
+    that, a step goes straight to the targets unless it meets rates of zero,
+    and it is halved where it would lead away from them.
     Only these few numbers reach the driver.  The mix keeps the corpus's
     number of tokens.  Domains that no document belongs to are left out of
     the fit, and the others share their weight in proportion.  A warning says
@@ -101,9 +105,16 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], tolerance: float
     wanted = np.where(now > 0, wanted, 0.0)
     target = wanted / (wanted.sum() or 1.0) * now.sum()
     off = lambda: (np.abs(now - target) > tolerance * target).any()
-    while off() and len(steps) < max_steps:
-        steps.append(np.linalg.lstsq(overlap, now - target, rcond=None)[0].tolist())
-        now, overlap = measure(_rate(F.col("posterior"), steps))
+    error = lambda found: (np.divide(found - target, target, out=np.zeros_like(target), where=target > 0) ** 2).sum()
+    size, tried = 1.0, 0
+    while off() and tried < max_steps:
+        step = (size * np.linalg.lstsq(overlap, now - target, rcond=None)[0]).tolist()
+        ahead, tried = measure(_rate(F.col("posterior"), [*steps, step])), tried + 1
+        if error(ahead[0]) < error(now):
+            steps.append(step)
+            (now, overlap), size = ahead, min(1.0, 2 * size)
+        else:
+            size /= 2
     if off():
         reached = {d: round(x, 4) for d, x in zip(weights, (now / (now.sum() or 1.0)).tolist())}
         warnings.warn(f"the mix does not reach its target weights; it has {reached}", stacklevel=2)

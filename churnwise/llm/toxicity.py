@@ -12,28 +12,30 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import keyed_texts, map_rows, utf8, without_rows
-from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer, spread_weights
+from churnwise.llm.linear_text import FEATURES, count_words, fit_classifiers, labelled_sample, linear_scorer
 from churnwise.session import materialize
 
 
 def _with_inputs(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add ``_x``: the features followed by the probabilities of earlier categories."""
-    extend = F.udf(lambda x, *known: SparseVector(x.size + len(known), [*x.indices, *range(x.size, x.size + len(known))],
-                                                  [*x.values, *known]), VectorUDT())
-    return rows.withColumn("_x", extend("features", *inputs) if inputs else F.col("features"))
+    """Add ``_places`` and ``_values``: the features followed by the probabilities of earlier categories."""
+    return rows.withColumns({
+        "_places": F.concat("places", F.array(*[F.lit(FEATURES + i) for i in range(len(inputs))]).cast("array<int>")),
+        "_values": F.concat("values", F.array(*inputs).cast("array<double>"))})
 
 
-def _fit(rows: DataFrame, label: str, inputs: Sequence[str]):
-    rows = _with_inputs(rows, inputs)
-    return LogisticRegression(featuresCol="_x", labelCol=label, probabilityCol="_p", rawPredictionCol="_raw",
-                              predictionCol="_class", regParam=0.001, elasticNetParam=1.0, maxIter=25).fit(rows)
+def _predict_unseen(judges: dict[int, np.ndarray], spark: SparkSession) -> Column:
+    """The probability of each row by the model of its fold, which has not seen it."""
+    shared = spark.sparkContext.broadcast({fold: w[1] - w[0] for fold, w in judges.items()})
+
+    def probability(fold, places, values):
+        weights = shared.value[fold]
+        return float(1 / (1 + np.exp(-np.clip(weights[places] @ np.array(values) + weights[-1], -500, 500))))
+
+    return F.udf(probability, "double")("_fold", "_places", "_values")
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"), folds: int = 2,
@@ -44,28 +46,24 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] =
     ``max_rows`` labelled documents.  A category without examples of both
     values is predicted as its share.
     """
-    rows, places = labelled_sample(docs, labels, categories, max_rows, id_col, text_col)
-    rows = rows.withColumn("_fold", F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(folds)))
+    rows = labelled_sample(docs, labels, categories, max_rows, id_col, text_col)
+    rows = rows.withColumn("_fold", F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(folds)).cast("int"))
     chain, earlier = [], []
     for category in categories:
         share = rows.agg(F.avg(F.col(category).cast("double"))).first()[0] or 0.0
         if not 0 < share < 1:
             chain.append((50.0 if share else -50.0, [0.0] * (FEATURES + len(earlier))))
-            rows = rows.withColumn(f"_p_{category}", F.lit(share))
+            rows = rows.withColumn(f"_p_{category}", F.lit(float(share)))
         else:
-            model = _fit(rows, category, earlier)
-            chain.append((model.intercept, spread_weights(model.coefficients.toArray(), places).tolist()))
-            if category != categories[-1]:
-                unseen = []
-                for fold in range(folds):
-                    held = _with_inputs(rows.where(F.col("_fold") == fold), earlier)
-                    seen = rows.where(F.col("_fold") != fold)
-                    judge = _fit(seen if seen.select(category).distinct().count() > 1 else rows, category, earlier)
-                    unseen.append(judge.transform(held).select(*rows.columns, vector_to_array("_p")[1].alias(f"_p_{category}")))
-                rows = unseen[0]
-                for part in unseen[1:]:
-                    rows = rows.unionByName(part)
-                rows = materialize(rows, "chain-inputs")
+            # Model -1 learns from all rows; those of the folds, needed by later categories, from all but their own.
+            inputs = _with_inputs(rows, earlier)
+            others = F.filter(F.sequence(F.lit(-1), F.lit(folds - 1 if category != categories[-1] else -1)), lambda k: k != F.col("_fold"))
+            judges = fit_classifiers(inputs.select("_id", F.explode(others).alias("model"), F.col(category).cast("int").alias("target"),
+                                                   F.col("_places").alias("places"), F.col("_values").alias("values")), 2, FEATURES + len(earlier))
+            weights = np.diff(judges.pop(-1), axis=0)[0]
+            chain.append((float(weights[-1]), weights[:-1].tolist()))
+            if judges:
+                rows = materialize(inputs.select(*rows.columns, _predict_unseen(judges, docs.sparkSession).alias(f"_p_{category}")), "chain-inputs")
         earlier.append(f"_p_{category}")
     return chain
 
