@@ -9,7 +9,6 @@ identically wherever it is loaded.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +24,7 @@ from churnwise.functions.times import as_timestamp, whole_days
 from churnwise.models.split import stratified_split
 from churnwise.models.stages import MedianImputer, PopulationScaler
 from churnwise.operators import evaluation as ev
+from churnwise.session import materialize
 
 FEATURES_COL = "features"
 
@@ -73,25 +73,30 @@ def preparation_stages(cfg: ChurnConfig = DEFAULT_CONFIG) -> list:
     ]
 
 
-def churn_pipeline(cfg: ChurnConfig = DEFAULT_CONFIG, classifier=None) -> Pipeline:
-    return Pipeline(stages=preparation_stages(cfg) + [classifier or boosted_trees(cfg.boosting)])
+def prepare_rows(train_df: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG, partitions: int | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The fitted preparation, and the label and features of the training rows.
 
-
-# Training rows per partition: small partitions only add per-task overhead to
-# the many short jobs of each boosting round.
-ROWS_PER_PARTITION = 100_000
+    The rows are written before a classifier reads them, because each of its
+    many short jobs would otherwise carry the whole plan behind them.
+    ``partitions`` merges them further, which suits small tables.
+    """
+    data = train_df.select(KEY, *cfg.features, F.col(LABEL).cast("double").alias(LABEL)).persist()
+    try:
+        preparation = Pipeline(stages=preparation_stages(cfg)).fit(data)
+        rows = materialize(preparation.transform(data).select(LABEL, FEATURES_COL), "prepared-rows")
+    finally:
+        data.unpersist()
+    return preparation, rows.coalesce(partitions) if partitions else rows
 
 
-def train(train_df: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG, classifier=None) -> PipelineModel:
-    """Fit preparation and classifier on the training part (persisted while fitting)."""
-    data = train_df.select(KEY, *cfg.features, F.col(LABEL).cast("double").alias(LABEL))
-    rows = data.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    data = (data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data).persist()
+def train(train_df: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG, classifier=None, partitions: int | None = None) -> PipelineModel:
+    """Fit preparation and classifier on the training part, as one pipeline."""
+    preparation, rows = prepare_rows(train_df, cfg, partitions)
+    rows = rows.persist()
     try:
-        return churn_pipeline(cfg, classifier).fit(data)
+        return PipelineModel(stages=[*preparation.stages, (classifier or boosted_trees(cfg.boosting)).fit(rows)])
     finally:
-        data.unpersist()
+        rows.unpersist()
 
 
 def class_one_probability(model: PipelineModel, features: DataFrame, keep: list[str] | None = None) -> DataFrame:

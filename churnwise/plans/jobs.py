@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -697,17 +698,26 @@ def tune_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CO
                rate_grid: tuple[float, ...] = (0.03, 0.05), folds: int = 5) -> DataFrame:
     """Cross-validated AUC of boosted-tree settings; the best is refitted and saved."""
     train_part, _ = split_training_table(spark, labelled_table(spark, data_dir, cfg), cfg)
-    train_part = materialize(train_part, "tuning-rows")
-    work = new_output_dir(spark, "churn-tuning")
-    grid = selection.tune_boosting(spark, train_part, f"{work}/folds", rounds_grid, rate_grid, folds, cfg)
-    best = grid[grid["is_best"]].iloc[0]
-    params = replace(cfg.boosting, rounds=int(best["rounds"]), learning_rate=float(best["learning_rate"]))
-    tuned_cfg = replace(cfg, boosting=params)
-    model = training.train(train_part, tuned_cfg)
-    training.save_model(model, f"{work}/model", tuned_cfg, version=next_version(cfg.model_version))
+    grid, best, model = selection.tune_boosting(train_part, rounds_grid, rate_grid, folds, cfg)
+    save_version(spark, model, replace(cfg, boosting=best), next_version(cfg.model_version))
     return spark.createDataFrame(grid, TUNING_SCHEMA)
 
 
+def search_model_settings(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG, candidates: int = 10,
+                          folds: int = 5, **ranges: tuple[float, float]) -> DataFrame:
+    """Randomly drawn boosted-tree settings, the weak ones dropped early; the best is refitted and saved."""
+    train_part, _ = split_training_table(spark, labelled_table(spark, data_dir, cfg), cfg)
+    settings = selection.draw_settings(candidates, cfg.seed, **ranges)
+    table, best, model = selection.search_boosting(train_part, settings, folds, cfg=cfg)
+    save_version(spark, model, replace(cfg, boosting=best), next_version(cfg.model_version))
+    return spark.createDataFrame(table, SEARCH_SCHEMA)
+
+
+def save_version(spark: SparkSession, model: PipelineModel, cfg: ChurnConfig, version: str) -> str:
+    """Save a model under its version in a new folder, so versions saved before stay loadable."""
+    return training.save_model(model, f"{new_output_dir(spark, 'churn-model')}/{version}", cfg, version=version)
+
+
 def next_version(version: str) -> str:
     """The next minor version: 1.0.0 becomes 1.1.0."""
     major, minor, *_ = (version.split(".") + ["0", "0"])[:3]
@@ -723,6 +733,17 @@ TUNING_SCHEMA = T.StructType([
 ])
 
 
+SEARCH_SCHEMA = T.StructType([
+    *[T.StructField(c, T.IntegerType()) for c in ("candidate", "rounds")],
+    T.StructField("learning_rate", T.DoubleType()),
+    *[T.StructField(c, T.IntegerType()) for c in ("max_leaves", "min_leaf_rows")],
+    T.StructField("feature_share", T.DoubleType()),
+    T.StructField("scored_rounds", T.IntegerType()),
+    T.StructField("mean_auc", T.DoubleType()),
+    T.StructField("is_best", T.BooleanType()),
+])
+
+
 def train_baseline_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """Default boosted trees on the simple churn table, with hold-out metrics."""
     tables = read_order_tables(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 
+from churnwise.models import selection
 from churnwise.plans import jobs
 from churnwise.session import shared_dir
 
@@ -15,6 +16,16 @@ def test_tuning_reports_every_setting_and_saves_the_best(spark, sf001):
     best = min(grid, key=lambda r: (-r.mean_auc, r.rounds, r.learning_rate))
     assert [r for r in grid if r.is_best] == [best]
     folder = shared_dir(spark).removeprefix("file:")
-    saved = [open(p, encoding="utf-8").read() for p in glob.glob(f"{folder}/churn-tuning-*/model/**/part-*", recursive=True)
+    saved = [open(p, encoding="utf-8").read() for p in glob.glob(f"{folder}/churn-model-*/1.1.0/**/part-*", recursive=True)
              if not p.endswith((".parquet", ".crc"))]
     assert any("1.1.0" in text for text in saved)
+
+
+def test_random_search_drops_weak_settings_early(spark, sf0001):
+    found = [r.asDict() for r in jobs.search_model_settings(spark, sf0001, candidates=4, folds=2, rounds=(21, 24)).collect()]
+    assert [r["candidate"] for r in found] == [1, 2, 3, 4]
+    full = [r for r in found if r["scored_rounds"] == r["rounds"]]
+    assert len(full) == 1 and full[0]["is_best"]
+    assert all(r["scored_rounds"] == 20 for r in found if not r["is_best"])
+    assert selection.draw_settings(10, 42) == selection.draw_settings(10, 42) != selection.draw_settings(10, 43)
+    assert all(8 <= s["max_leaves"] <= 64 and 0.5 <= s["feature_share"] <= 1 for s in selection.draw_settings(200, 1))
