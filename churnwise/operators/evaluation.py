@@ -114,6 +114,17 @@ def pr_curve(scored: DataFrame) -> DataFrame:
     ).orderBy(F.desc("threshold"))
 
 
+def threshold_counts(scored: DataFrame) -> DataFrame:
+    """Confusion counts and rates when rows scoring at least each distinct score are called positive, highest first."""
+    run = _descending_totals(scored)
+    totals = run.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    tp, fp = F.col("cum_pos"), F.col("cum_neg")
+    return run.crossJoin(F.broadcast(totals)).select(
+        (F.col("row_index") + 1).cast("long").alias("point"), F.col(SCORE).alias("threshold"), tp.alias("tp"), fp.alias("fp"),
+        (F.col("_P") - tp).alias("fn"), (F.col("_N") - fp).alias("tn"),
+        safe_div(fp, F.col("_N")).alias("fpr"), safe_div(tp, F.col("_P")).alias("tpr"), safe_div(tp, tp + fp).alias("precision"))
+
+
 def roc_curve(scored: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     """(fpr, tpr) from (0, 0) through each distinct score, descending.
 

@@ -14,6 +14,7 @@ values of a hot person spread over many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig, UNKNOWN_CATEGORY
 from churnwise.functions.quantiles import exact_percentiles
 from churnwise.functions.stats import mode_or_unknown, money_avg, money_sum
 from churnwise.functions.times import as_timestamp, days_after, days_before, seconds_between, whole_days
-from churnwise.operators.transactions import ORDER_FIRST, T_COL, build_transactions, latest_purchase, order_view
+from churnwise.operators.transactions import ORDER_FIRST, T_COL, build_transactions, latest_purchase, order_view, timed_orders
 from churnwise.sources.tables import OrderTables
 
 FEATURE_COLUMNS = (
@@ -55,10 +56,15 @@ def snapshot_time(tables: OrderTables, cfg: ChurnConfig = DEFAULT_CONFIG) -> dt.
     return latest - dt.timedelta(days=cfg.snapshot_offset_days)
 
 
-def observation_window(tx: DataFrame, as_of, days: int) -> DataFrame:
-    """Rows with ``as_of - days <= t < as_of``."""
+def observed(as_of, days: int) -> Column:
+    """Whether ``as_of - days <= t < as_of``."""
     a = as_timestamp(as_of)
-    return tx.filter((F.col(T_COL) >= days_before(a, days)) & (F.col(T_COL) < a))
+    return (F.col(T_COL) >= days_before(a, days)) & (F.col(T_COL) < a)
+
+
+def observation_window(tx: DataFrame, as_of, days: int) -> DataFrame:
+    """Rows purchased in the ``days`` before ``as_of``."""
+    return tx.filter(observed(as_of, days))
 
 
 def prediction_window(tx: DataFrame, as_of, days: int) -> DataFrame:
@@ -140,7 +146,7 @@ def features_from_transactions(tx: DataFrame, as_of, cfg: ChurnConfig = DEFAULT_
 def customer_features(tables: OrderTables, as_of, cfg: ChurnConfig = DEFAULT_CONFIG,
                       keep_activity: bool = False) -> DataFrame:
     """Features of every person with a purchase in the window before ``as_of``."""
-    tx = build_transactions(tables)
+    tx = build_transactions(tables, observed(as_of, cfg.observation_days))
     return features_from_transactions(tx, as_of, cfg, keep_activity)
 
 
@@ -349,3 +355,30 @@ def features_at_times(tables: OrderTables, as_ofs, cfg: ChurnConfig = DEFAULT_CO
     tx = tx.withColumn("as_of", F.explode(F.filter(
         windows, lambda a: (F.col(T_COL) >= days_before(a, cfg.observation_days)) & (F.col(T_COL) < a))))
     return features_from_transactions(tx, F.col("as_of"), cfg, group_keys=("as_of", KEY))
+
+
+def churn_panel(tables: OrderTables, as_ofs: Sequence[dt.datetime], cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The labelled features of every active person at each of several snapshots: ``snapshot``, the features and ``is_churn``.
+
+    An order counts for the label at every snapshot whose prediction window
+    holds it.  The people who came back are one row per snapshot before they
+    meet the features.
+    """
+    if not as_ofs:
+        return churn_panel(tables, [dt.datetime(2000, 1, 1)], cfg).where(F.lit(False))
+    times = F.array(*[as_timestamp(a) for a in sorted(as_ofs)])
+    held = F.filter(times, lambda a: (F.col(T_COL) >= a) & (F.col(T_COL) <= days_after(a, cfg.prediction_days)))
+    returned = order_view(tables).filter(F.col(KEY).isNotNull()).select(KEY, F.explode(held).alias("as_of")).distinct()
+    rows = features_at_times(tables, as_ofs, cfg).join(returned.withColumn("_returned", F.lit(True)), ["as_of", KEY], "left")
+    return rows.select(F.col("as_of").alias("snapshot"), *FEATURE_COLUMNS,
+                       F.when(F.col("_returned"), 0).otherwise(1).alias("is_churn"))
+
+
+def month_starts(tables: OrderTables, cfg: ChurnConfig = DEFAULT_CONFIG) -> list[dt.datetime]:
+    """The month starts whose observation and prediction windows lie wholly between the first and the latest purchase."""
+    span = timed_orders(tables.orders).agg(F.min(T_COL).alias("first"), F.max(T_COL).alias("last")).first()
+    if span["first"] is None:
+        return []
+    first, last = span["first"] + dt.timedelta(days=cfg.observation_days), span["last"] - dt.timedelta(days=cfg.prediction_days)
+    starts = [dt.datetime(year, month, 1) for year in range(first.year, last.year + 1) for month in range(1, 13)]
+    return [s for s in starts if first <= s <= last]

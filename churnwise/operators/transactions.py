@@ -51,18 +51,20 @@ def item_view(lines: DataFrame, products: DataFrame) -> DataFrame:
 def build_transactions(tables: OrderTables, order_filter: Column | None = None) -> DataFrame:
     """The joined transaction view with ``t`` and the twelve flat fields.
 
-    ``order_filter`` (over order columns, e.g. a window on ``t``) is applied to
-    the orders before any join so only the needed orders fan out.
+    ``order_filter`` (over the purchase time ``t``) is applied to the orders
+    before any join, and lines and payments of other orders are dropped before
+    they are deduplicated, sorted or joined.
     """
-    orders = order_view(tables)
+    orders, needed = order_view(tables), None
     if order_filter is not None:
         orders = orders.filter(order_filter)
+        needed = timed_orders(tables.orders).filter(order_filter)
     # Lines and payments arrive partitioned by order_id, so these windows add no shuffle.
     first_line = F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id")) == 1
     first_pay = F.row_number().over(Window.partitionBy("order_id").orderBy("payment_sequential")) == 1
-    items = item_view(tables.line_rows(("product_id", "price", "freight_value"))
+    items = item_view(tables.line_rows(("product_id", "price", "freight_value"), needed)
                       .withColumn("_first_line", first_line), tables.product_rows())
-    pays = tables.payment_rows(("payment_type", "payment_value")).withColumn("_first_pay", first_pay)
+    pays = tables.payment_rows(("payment_type", "payment_value"), needed).withColumn("_first_pay", first_pay)
     return (
         orders.join(items, "order_id", "left")
         .join(pays, "order_id", "left")

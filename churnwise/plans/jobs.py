@@ -11,6 +11,7 @@ model, predictions, a log) write below the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig
+from churnwise.functions.times import as_timestamp
+from churnwise.operators import audit
 from churnwise.operators import evaluation as ev
 from churnwise.models import explain, selection, split, training
 from churnwise.operators import features as feat
@@ -751,6 +754,106 @@ def train_baseline_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig =
     return training.train_baseline(feat.baseline_table(tables, cfg, s), s, cfg.test_size, cfg.seed)
 
 
+# ---------------------------------------------------------------------------
+# The model over time
+# ---------------------------------------------------------------------------
+
+# Month starts scored by the monitoring log.
+SCORING_TIMES = tuple(dt.datetime(2023, month, 1) for month in range(1, 13))
+
+METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
+
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("test_date", T.TimestampNTZType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("train_rows", T.LongType()),
+    T.StructField("test_rows", T.LongType()),
+])
+
+SCORING_LOG = T.StructType([
+    T.StructField("as_of", T.TimestampNTZType()),
+    *[T.StructField(c, T.LongType()) for c in ("total_predictions", "predicted_churners")],
+    *[T.StructField(c, T.DoubleType()) for c in ("churn_rate", "avg_churn_probability")],
+    *[T.StructField(f"{level}_risk_customers", T.LongType()) for level in ("high", "medium", "low")],
+])
+
+
+def build_churn_panel(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The labelled features of every active person at each month start of the history."""
+    tables = read_order_tables(spark, data_dir)
+    return feat.churn_panel(tables, feat.month_starts(tables, cfg), cfg)
+
+
+def backtest_churn_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG, tests: int = 4) -> DataFrame:
+    """Metrics of models trained only on what was known at each of the last quarters' dates.
+
+    A model for one date learns from the people active a prediction window
+    earlier, whose return or loss is known by then.
+    """
+    tables = read_order_tables(spark, data_dir)
+    dates = [feat.snapshot_time(tables, cfg) - dt.timedelta(days=i * cfg.prediction_days) for i in range(tests + 1)]
+    panel = materialize(feat.churn_panel(tables, dates, cfg), "backtest-panel")
+    sizes = dict(panel.groupBy("snapshot").count().collect())
+    at = lambda date: panel.where(F.col("snapshot") == as_timestamp(date)).drop("snapshot")
+
+    def judge(i: int) -> list[tuple]:
+        test, train = dates[i], dates[i + 1]
+        counts = sizes.get(train, 0), sizes.get(test, 0)
+        found = {}
+        if all(counts):
+            found = dict(training.evaluate(training.train(at(train), cfg), at(test)).collect())
+        return [(test, metric, found.get(metric), *counts) for metric in METRICS]
+
+    with ThreadPoolExecutor(max_workers=tests) as pool:
+        return spark.createDataFrame([row for rows in pool.map(judge, range(tests)) for row in rows], BACKTEST_SCHEMA)
+
+
+def monthly_scoring_log(spark: SparkSession, data_dir: str, as_ofs: tuple[dt.datetime, ...] = SCORING_TIMES,
+                        cfg: ChurnConfig = DEFAULT_CONFIG, log: str | None = None) -> DataFrame:
+    """Score everyone active at each as-of time and log one monitoring record per batch.
+
+    Each batch has its own place in the log folder, so scoring it again
+    replaces its record.
+    """
+    run = trained_model(spark, data_dir, cfg)
+    model, _ = training.load_model(spark, run.model_path)
+    feats = feat.features_at_times(read_order_tables(spark, data_dir), as_ofs, cfg)
+    scored = training.class_one_probability(model, feats, keep=["as_of", KEY])
+    batches = spark.createDataFrame([(a,) for a in as_ofs], "as_of timestamp_ntz")
+    records = mon.scoring_records(scored, batches, cfg.log_risk_thresholds)
+    path = sinks.replace_json(records, log or new_output_dir(spark, "scoring-log"), "as_of")
+    return sinks.read_json(spark, path, SCORING_LOG)
+
+
+def evaluate_churn_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Confusion counts, ROC and precision-recall values of the saved model at every score of its held-out people."""
+    run = trained_model(spark, data_dir, cfg)
+    model, _ = training.load_model(spark, run.model_path)
+    _, test_part = split_training_table(spark, sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA), cfg)
+    pred = training.class_one_probability(model, test_part.withColumnRenamed("is_churn", "_y"), keep=["_y"])
+    return ev.threshold_counts(ev.scored_view(pred, "_y", "churn_probability", "is_churn"))
+
+
+def retrain_churn_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The current model and, if a retraining trigger fires, a new version trained on all labelled people."""
+    run = trained_model(spark, data_dir, cfg)
+    table = sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA)
+    train_part, _ = split_training_table(spark, table, cfg)
+    size = lambda rows: rows.agg(F.count("*"), F.coalesce(F.sum("is_churn"), F.lit(0))).first()
+    models = [("current", cfg.model_version, *size(train_part))]
+    if retraining_triggers(spark, data_dir).where("trigger_name = 'retrain' and fired").count():
+        version = next_version(cfg.model_version)
+        save_version(spark, training.train(table, cfg), cfg, version)
+        models.append(("retrained", version, *size(table)))
+    return spark.createDataFrame(models, "role string, model_version string, training_rows long, training_churners long")
+
+
+def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty rows of each raw table per check; the rows themselves are written aside by check."""
+    return audit.count_faults(audit.write_faults(_stored_tables(spark, data_dir), new_output_dir(spark, "faulty-rows")))
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------

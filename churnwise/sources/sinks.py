@@ -1,8 +1,9 @@
-"""Writers: headered text tables, Parquet tables and the append-only JSON log."""
+"""Writers: headered text tables and the JSON log of scored batches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Layout of timestamps without a time zone in written text files.
@@ -31,12 +32,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .csv(path))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    df.write.mode(mode).parquet(path)
+def replace_json(df: DataFrame, path: str, batch_col: str) -> str:
+    """Add a JSON record for each batch to a log folder; a batch written before gets its record replaced."""
+    (df.withColumn("batch", F.date_format(batch_col, "yyyy-MM-dd'T'HH-mm-ss.SSSSSS")).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", False).partitionBy("batch").json(path))
     return path
 
 
-def append_json(df: DataFrame, path: str) -> str:
-    """Append the rows of ``df`` as JSON lines to a log folder."""
-    df.write.mode("append").json(path)
-    return path
+def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a log folder written by ``replace_json`` with its fixed schema."""
+    return spark.read.schema(schema).json(path).select(*schema.names)

@@ -56,17 +56,22 @@ def read_clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def clean_projection(df: DataFrame, name: str, cols: list[str], partition_by: list[str] | None = None) -> DataFrame:
+def clean_projection(df: DataFrame, name: str, cols: list[str], partition_by: list[str] | None = None,
+                     orders: DataFrame | None = None) -> DataFrame:
     """The needed columns of a raw table with repeated rows counted once.
 
     Rows equal in the table's copy key are exact copies, so the distinct rows
     of any projection that includes the key are the deduplicated rows: only
     the needed columns are read.  Repartitioning by the next join key first
-    lets one shuffle serve both the deduplication and that join.
+    lets one shuffle serve both the deduplication and that join.  With
+    ``orders``, only rows of those orders are kept, before anything is
+    deduplicated.
     """
     keys = list(COPY_KEYS.get(name, ()))
     wanted = keys + [c for c in cols if c not in keys]
     proj = df.select(*wanted)
+    if orders is not None:
+        proj = proj.join(orders.select("order_id"), "order_id", "left_semi")
     if not keys:
         return proj
     if partition_by:
@@ -92,11 +97,11 @@ class OrderTables:
     def order_rows(self, cols=("customer_id", "order_purchase_timestamp")) -> DataFrame:
         return clean_projection(self.orders, "shop_orders", list(cols), ["customer_id"])
 
-    def line_rows(self, cols=("product_id", "price", "freight_value")) -> DataFrame:
-        return clean_projection(self.lines, "order_lines", list(cols), ["order_id"])
+    def line_rows(self, cols=("product_id", "price", "freight_value"), orders: DataFrame | None = None) -> DataFrame:
+        return clean_projection(self.lines, "order_lines", list(cols), ["order_id"], orders)
 
-    def payment_rows(self, cols=("payment_type", "payment_value")) -> DataFrame:
-        return clean_projection(self.payments, "order_payments", list(cols), ["order_id"])
+    def payment_rows(self, cols=("payment_type", "payment_value"), orders: DataFrame | None = None) -> DataFrame:
+        return clean_projection(self.payments, "order_payments", list(cols), ["order_id"], orders)
 
     def buyer_rows(self, cols=("customer_unique_id", "customer_city", "customer_state")) -> DataFrame:
         return self.buyers.select("customer_id", *[c for c in cols if c != "customer_id"])
