@@ -228,13 +228,7 @@ def upload_summary(predictions: DataFrame) -> DataFrame:
 
 def scoring_records(scored: DataFrame, batches: DataFrame, thresholds: tuple[float, float]) -> DataFrame:
     """One monitoring record per scored batch (``as_of``), also for a batch without people."""
-    high, medium = thresholds
-    p = F.col("churn_probability")
-    counts = scored.groupBy("as_of").agg(
-        F.count("*").alias("total_predictions"), F.sum("is_churn").cast("long").alias("predicted_churners"),
-        F.avg("is_churn").alias("churn_rate"), F.avg(p).alias("avg_churn_probability"),
-        F.count_if(p > high).alias("high_risk_customers"), F.count_if((p > medium) & (p <= high)).alias("medium_risk_customers"),
-        F.count_if(p <= medium).alias("low_risk_customers"))
+    counts = prediction_summary(scored, ["as_of"], "is_churn", None, thresholds)
     return batches.join(counts, "as_of", "left").fillna(0, [c for c, kind in counts.dtypes if kind == "bigint"])
 
 

@@ -33,7 +33,7 @@ from churnwise.session import materialize, new_output_dir
 from churnwise.sources import requests, sinks
 from churnwise.streaming import jobs as streams
 from churnwise.sources.schemas import ORDER_TABLES, PREDICTIONS
-from churnwise.sources.tables import read_clean, read_order_tables, read_transaction_file, table_path
+from churnwise.sources.tables import clean_projection, read_clean, read_order_tables, read_table, read_transaction_file, table_path
 
 # As-of time of the point-in-time feature jobs.
 FEATURES_AS_OF = dt.datetime(2023, 7, 1, 0, 0, 0)
@@ -330,44 +330,46 @@ TRAINED_AT = dt.datetime(2023, 3, 1, 0, 0, 0)
 DECISION_TIME = dt.datetime(2023, 12, 31, 0, 0, 0)
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_clean(spark, data_dir, "prediction_log")
+def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The prediction log with repeated rows counted once; only the named columns and the status are read."""
+    return clean_projection(read_table(spark, data_dir, "prediction_log"), "prediction_log", ["status", *cols])
 
 
-def _ok_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mon.ok_predictions(_log(spark, data_dir))
+def _ok_log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return mon.ok_predictions(_log(spark, data_dir, *cols))
 
 
 def risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interface risk band, verdict and action of each served prediction."""
-    banded = mon.risk_levels(_ok_log(spark, data_dir))
+    banded = mon.risk_levels(_ok_log(spark, data_dir, "customer_unique_id", "churn_probability", "prediction"))
     return banded.select("prediction_id", "customer_unique_id", "churn_probability",
                          "risk_level", "prediction_label", "action")
 
 
 def probability_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served predictions per 20% probability band."""
-    return mon.probability_distribution(_ok_log(spark, data_dir))
+    return mon.probability_distribution(_ok_log(spark, data_dir, "churn_probability"))
 
 
 def segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn risk of served predictions per customer state."""
-    return mon.segment_risk(_ok_log(spark, data_dir), F.col("features.customer_state"), "customer_state")
+    served = _ok_log(spark, data_dir, "churn_probability", "prediction", "features.customer_state")
+    return mon.segment_risk(served, F.col("customer_state"), "customer_state")
 
 
 def daily_prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, mean probability, latency percentiles and error rate of the scorer."""
-    return mon.daily_prediction_stats(_log(spark, data_dir))
+    return mon.daily_prediction_stats(_log(spark, data_dir, "logged_at", "churn_probability", "inference_time_ms"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily latency percentiles from a bounded-memory sketch."""
-    return mon.approx_latency_percentiles(_log(spark, data_dir))
+    return mon.approx_latency_percentiles(_log(spark, data_dir, "logged_at", "inference_time_ms"))
 
 
 def batch_prediction_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monitoring summary per scoring batch of the prediction log (batch form)."""
-    return mon.prediction_summary(_ok_log(spark, data_dir), ["batch_id"])
+    return mon.prediction_summary(_ok_log(spark, data_dir, "batch_id", "logged_at", "churn_probability", "prediction"), ["batch_id"])
 
 
 def _yearly_pair(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG):
@@ -390,7 +392,7 @@ def detect_yearly_feature_drift(spark: SparkSession, data_dir: str,
 
 def served_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features the scorer served (ok rows), with model input names."""
-    return mon.served_features(_ok_log(spark, data_dir))
+    return mon.served_features(_ok_log(spark, data_dir, "logged_at", "customer_unique_id", "features"))
 
 
 def detect_served_feature_drift(spark: SparkSession, data_dir: str,
@@ -413,7 +415,8 @@ def live_scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_order_tables(spark, data_dir)
     latest = txn.latest_purchase(tables.orders)
     person_orders = txn.order_view(tables)
-    return mon.live_scored(_log(spark, data_dir), person_orders, latest)
+    log = _log(spark, data_dir, "logged_at", "customer_unique_id", "churn_probability", "prediction")
+    return mon.live_scored(log, person_orders, latest)
 
 
 def monitor_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:

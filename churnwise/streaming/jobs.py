@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig
 from churnwise.models import training
@@ -50,6 +50,10 @@ SUMMARY_RECORD = T.StructType([
 ])
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder``: ``<table>*.parquet``, single files or folders of parts."""
     reader = spark.readStream.schema(schemas.RAW_SCHEMAS[table])
@@ -101,12 +105,27 @@ def start_request_scoring(spark: SparkSession, source_dir: str, model_path: str,
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return _triggered(writer, available_now).start()
+    return _start(spark, writer, available_now)
 
 
-def _triggered(writer, available_now: bool):
-    """Process what is available and stop, or keep polling for new files."""
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+def _start(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Process what is available and stop, or keep polling for new files.
+
+    The ids seen so far, which only grow, lie in a store on disk rather than
+    in executor memory.  A query takes the session's settings when it starts,
+    so the session's own choice is put back afterwards; a restarted query
+    keeps the store of its checkpoint.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _DISK_STORE)
+    try:
+        return writer.start()
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, chosen)
 
 
 def read_stream_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -135,7 +154,7 @@ def start_log_summaries(spark: SparkSession, source_dir: str, log_dir: str, chec
 
     writer = (summaries.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
-    return _triggered(writer, available_now).start()
+    return _start(spark, writer, available_now)
 
 
 def read_summary_log(spark: SparkSession, log_dir: str) -> DataFrame:

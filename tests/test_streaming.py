@@ -106,3 +106,13 @@ def _same_summaries(got, want):
     for g, w in zip(got, want):
         assert g[:5] == w[:5] and g[6:] == w[6:]
         assert g[5] == pytest.approx(w[5], rel=1e-12)
+
+
+def test_ids_seen_are_kept_on_disk(spark, sf0001):
+    """The query uses the disk store, and the session keeps its own setting."""
+    setting, work = "spark.sql.streaming.stateStore.providerClass", new_output_dir(spark, "stream-state")
+    before = spark.conf.get(setting)
+    query = streams.start_log_summaries(spark, sf0001, f"{work}/log", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert any("rocksdb" in name.lower() for state in query.lastProgress["stateOperators"] for name in state["customMetrics"])
+    assert spark.conf.get(setting) == before
