@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import materialize
+
 
 def _range_index(value: Column, bounds: list, descending: bool) -> Column:
     """Index of the range holding ``value`` given sorted ascending bounds."""
@@ -67,3 +69,19 @@ def global_running(df: DataFrame, order_col: str, sum_cols: Sequence[str],
     cols += [F.coalesce(F.lead(c).over(w), F.col(f"_nextfirst_{c}")).alias(f"next_{c}") for c in lead_cols]
     cols += [(F.col("_off_rows") + F.row_number().over(w) - 1).alias("row_index")]
     return out.select(*cols)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... in the given order, which may span several columns and hold ties in the first.
+
+    The rows are sorted over all tasks and written with their place in their
+    own part; the sizes of the parts before it give each part its offset.
+    """
+    placed = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    # The upper bits of the place name the part, the lower 33 count its rows.
+    part = F.shiftright("_at", 33).alias("_part")
+    sizes = placed.groupBy(part).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    ranked = placed.select("*", part).join(F.broadcast(offsets), "_part")
+    return ranked.select((F.col("_offset") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias(name), *df.columns)

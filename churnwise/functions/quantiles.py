@@ -14,9 +14,9 @@ level such as 0.6000000000000001 moves the position off a whole rank.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.session import materialize
@@ -25,18 +25,26 @@ from churnwise.session import materialize
 BUCKETS = 256
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                      buckets: int = BUCKETS) -> DataFrame:
-    """Per group of ``keys``: ``n`` (non-null values) and ``percentiles`` (one per prob)."""
+def _interpolated_position(prob: float, n: Column) -> Column:
+    return F.lit(prob) * (n - 1)
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], buckets: int = BUCKETS,
+                      position: Callable[[float, Column], Column] = _interpolated_position) -> DataFrame:
+    """Per group of ``keys``: ``n`` (non-null values) and ``percentiles`` (one per prob).
+
+    ``position`` gives the 0-based place of a prob among n sorted values.
+    """
     keys = list(keys)
     v = F.col(value).cast("double")
     # The value counts feed several passes below; written once, they are not recomputed.
     counts = materialize(df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
                          .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), "value-counts")
-    return _bucketed(counts, keys, probs, buckets)
+    return _bucketed(counts, keys, probs, buckets, position)
 
 
-def _bucketed(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int) -> DataFrame:
+def _bucketed(counts: DataFrame, keys: list[str], probs: Sequence[float], buckets: int,
+              position: Callable[[float, Column], Column]) -> DataFrame:
     """Exact percentiles of arbitrarily wide groups through bucket offsets."""
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
@@ -50,7 +58,7 @@ def _bucketed(counts: DataFrame, keys: list[str], probs: Sequence[float], bucket
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0)))
 
     # Wanted 0-based ranks: the two order statistics around each position.
-    pos = [F.struct(F.lit(i).alias("_i"), (F.lit(p) * (F.col("n") - 1)).alias("_pos")) for i, p in enumerate(probs)]
+    pos = [F.struct(F.lit(i).alias("_i"), position(p, F.col("n")).alias("_pos")) for i, p in enumerate(probs)]
     wanted = bounds.select(*keys, "n", F.explode(F.array(*pos)).alias("_w")).select(
         *keys, "n", "_w._i", "_w._pos").withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     ranks = wanted.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()

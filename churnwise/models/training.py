@@ -66,8 +66,8 @@ def preparation_stages(cfg: ChurnConfig = DEFAULT_CONFIG) -> list:
                         handleInvalid="keep") for c in cat],
         # Unseen categories take the indexer's extra last slot, which dropLast removes,
         # so they encode as all zeros while every training category keeps its slot.
-        OneHotEncoder(inputCols=[index_name(c) for c in cat], outputCols=[onehot_name(c) for c in cat],
-                      dropLast=True),
+        *([OneHotEncoder(inputCols=[index_name(c) for c in cat], outputCols=[onehot_name(c) for c in cat],
+                         dropLast=True)] if cat else []),
         VectorAssembler(inputCols=[scaled_name(c) for c in num] + [onehot_name(c) for c in cat],
                         outputCol=FEATURES_COL, handleInvalid="keep"),
     ]

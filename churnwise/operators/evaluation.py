@@ -8,6 +8,8 @@ step sorts the row-level data in a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,6 +177,23 @@ def campaign_roi(scored: DataFrame, cost: float = 10.0, value: float = 200.0,
     )
 
 
+def compare_campaigns(scored: dict[str, DataFrame], baseline: str, **terms: float) -> DataFrame:
+    """One row per model: whom its campaign contacts, what that earns, and the gain over the ``baseline`` model.
+
+    Every model has scored the same people; ``terms`` are those of ``campaign_roi``.
+    """
+    rows = []
+    for name, table in scored.items():
+        people = table.agg(F.count("*").alias("customers"))
+        rows.append(campaign_roi(table, **terms).crossJoin(people).select(
+            F.lit(name).alias("model"), "customers", "contacted", F.col("tp").alias("churners_found"),
+            F.col("fp").alias("wasted_contacts"), "profit",
+            safe_div(F.col("profit") * 10_000, F.col("customers")).alias("profit_per_10000")))
+    table = materialize(reduce(DataFrame.unionByName, rows), "campaigns")
+    base = table.where(F.col("model") == baseline).select(F.col("profit").alias("_base"))
+    return table.crossJoin(F.broadcast(base)).withColumn("gain", F.col("profit") - F.col("_base")).drop("_base")
+
+
 def class_balance(df: DataFrame, label: str = "is_churn") -> DataFrame:
     """Rows and share per label value."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("customers"))

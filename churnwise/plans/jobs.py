@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.config import DEFAULT_CONFIG, KEY, ChurnConfig
+from churnwise.functions.ordered import global_rank
 from churnwise.functions.times import as_timestamp
 from churnwise.operators import audit
 from churnwise.operators import evaluation as ev
@@ -28,6 +29,7 @@ from churnwise.operators import features as feat
 from churnwise.operators import monitoring as mon
 from churnwise.operators import prepare as prep
 from churnwise.operators import profiling as prof
+from churnwise.operators import retention as ret
 from churnwise.operators import transactions as txn
 from churnwise.session import materialize, new_output_dir
 from churnwise.sources import requests, sinks
@@ -852,6 +854,54 @@ def retrain_churn_model(spark: SparkSession, data_dir: str, cfg: ChurnConfig = D
     return spark.createDataFrame(models, "role string, model_version string, training_rows long, training_churners long")
 
 
+# ---------------------------------------------------------------------------
+# Keeping customers
+# ---------------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people come back in each month after their first purchase, by the month they joined."""
+    return ret.cohort_retention(_order_view(spark, data_dir))
+
+
+def churn_patterns(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The churn rate in each value range or category of every model feature."""
+    return ret.churn_patterns(labelled_table(spark, data_dir, cfg), cfg.numeric_features, cfg.categorical_features)
+
+
+def retention_contact_list(spark: SparkSession, data_dir: str, as_of: dt.datetime = FEATURES_AS_OF,
+                           cfg: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The predicted churners, likeliest first, each with the feature that raises their score most.
+
+    Only the people on the list get tree attributions, the costly part.
+    """
+    run = trained_model(spark, data_dir, cfg)
+    model, _ = training.load_model(spark, run.model_path)
+    feats = materialize(feat.customer_features(read_order_tables(spark, data_dir), as_of, cfg), "features-to-explain")
+    churners = materialize(training.class_one_probability(model, feats).where("is_churn = 1").drop("is_churn"), "churners")
+    reasons = explain.main_reasons(explain.shap_values(
+        spark, run.model_path, model, feats.join(churners, KEY, "left_semi"), cfg))
+    return global_rank(churners.join(reasons, KEY), [F.desc("churn_probability"), F.asc(KEY)], "contact_rank")
+
+
+# Inputs of the simple model that a campaign with the churn model is compared with.
+SIMPLE_FEATURES = ("Recency", "Frequency", "Monetary")
+
+
+def compare_campaign_profit(spark: SparkSession, data_dir: str, cfg: ChurnConfig = DEFAULT_CONFIG, cost: float = 10.0,
+                            value: float = 200.0, success: float = 0.3) -> DataFrame:
+    """What contacting the predicted churners earns with the saved model and with a simple one, on the same held-out people."""
+    run = trained_model(spark, data_dir, cfg)
+    train_part, test_part = split_training_table(spark, sinks.read_csv(spark, run.table_path, TRAINING_SCHEMA), cfg)
+    simple = replace(cfg, numeric_features=SIMPLE_FEATURES, categorical_features=())
+    models = {"final": training.load_model(spark, run.model_path)[0],
+              "baseline": training.train(train_part, simple, selection.default_classifier("logistic_regression", simple))}
+    people = test_part.withColumnRenamed("is_churn", "_y")
+    scored = {name: ev.scored_view(training.class_one_probability(model, people, keep=["_y"]), "_y", "churn_probability", "is_churn")
+              for name, model in models.items()}
+    return ev.compare_campaigns(scored, "baseline", cost=cost, value=value, success=success)
+
+
 def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty rows of each raw table per check; the rows themselves are written aside by check."""
     return audit.count_faults(audit.write_faults(_stored_tables(spark, data_dir), new_output_dir(spark, "faulty-rows")))

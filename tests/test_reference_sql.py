@@ -25,6 +25,7 @@ KEYS = {
     "roc_curve": ["point"],
     "confusion_matrix": ["actual", "predicted"],
     "churn_class_balance": ["is_churn"],
+    "cohort_retention": ["cohort", "months_since"],
     "risk_levels": ["prediction_id"],
     "segment_risk": ["customer_state"],
     "daily_prediction_stats": ["day"],
