@@ -2,16 +2,20 @@
 
 Payload digests are compared on headers alone: of records with equal
 payloads, the one with the largest id keeps its payload as a ``response``;
-the others become ``revisit`` records that refer to it.  Archives are written
-by Spark as gzip streams of complete records, so they can lie in any store
-Spark can write to, and are read back by record length.
+the others become ``revisit`` records that refer to it.  Each record is
+compressed on its own, so it can be read alone from its place in the archive;
+the blank lines that end it are a fixed gzip member.  The files are gzip
+streams whatever their suffix.  Spark writes and reads them as text whose
+lines end with that member, so they can lie in any store Spark can reach, and
+a large archive is read by several tasks, record by record.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +29,12 @@ from churnwise.session import materialize
 _BREAK = "\r\n"
 _ID = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: A gzip member that holds the two line breaks after a record, stored uncompressed.
+_END = (b"\x1f\x8b\x08\0\0\0\0\0\0\xff" + b"\x01\x04\0\xfb\xff\r\n\r\n"
+        + zlib.crc32(b"\r\n\r\n").to_bytes(4, "little") + (4).to_bytes(4, "little"))
+_TEXT = {"lineSep": _END.decode("iso-8859-1"), "encoding": "ISO-8859-1"}
+#: Bytes of records handed on at once.
+_BATCH_BYTES = 16 << 20
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
@@ -78,9 +88,27 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str
                              F.col("refers_to").cast("string"), ">", _BREAK)).otherwise(""),
         "Content-Type: application/http; msgtype=response", _BREAK,
         "Content-Length: ", (F.length(http) + F.length(kept)).cast("string"), _BREAK, _BREAK, http)
-    # Two line breaks end each record, the last one included.
-    rows.select(F.concat(header.cast("binary"), kept).cast("string").alias("value")).write.option(
-        "lineSep", _BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+    packed = _map_records(rows.select(F.concat(header.cast("binary"), kept).alias("record")), "record binary",
+                          lambda record: (gzip.compress(record, mtime=0),))
+    packed.select(F.col("record").cast("string")).write.options(**_TEXT, maxRecordsPerFile=records_per_file).text(path)
+
+
+def _map_records(records: DataFrame, schema: str, convert: Callable[[bytes], tuple]) -> DataFrame:
+    """Convert the only column's values to rows whose last value is the large one, in batches of bounded size."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for value in batch.column(0):
+                rows.append(convert(value.as_py()))
+                size += len(rows[-1][-1] or b"")
+                if size >= _BATCH_BYTES or len(rows) >= 10_000:
+                    yield to_batch(rows, arrow)
+                    rows, size = [], 0
+        yield to_batch(rows, arrow)
+
+    return records.mapInArrow(run, schema)
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -92,34 +120,18 @@ def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
-def parse_records(archive: bytes) -> Iterator[tuple]:
-    """The records of one archive, each found by the length its header states."""
+def parse_record(packed: bytes, payloads: bool = True) -> tuple:
+    """The values of ``RECORDS`` of one compressed record; without ``payloads`` the last one is null."""
     number = lambda urn: int(urn) if (urn := urn.strip("<>").removeprefix(_ID)) else None
-    with gzip.open(io.BytesIO(archive)) as stream:
-        while stream.readline():  # the version line; nothing at the end of the file
-            head = _fields(stream)
-            block = io.BytesIO(stream.read(int(head["content-length"])))
-            http = _fields(block)
-            payload = block.read()
-            stream.read(4)
-            yield (number(head["warc-record-id"]), int(http["content-length"]),
-                   head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"],
-                   number(head.get("warc-refers-to", "")), payload)
+    with gzip.open(io.BytesIO(packed)) as record:
+        record.readline()  # the version line
+        head, http = _fields(record), _fields(record)
+        return (number(head["warc-record-id"]), int(http["content-length"]),
+                head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"],
+                number(head.get("warc-refers-to", "")), record.read() if payloads else None)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records of all archives below ``path``; a revisit's payload is empty, its size and digest are the full one's."""
-    arrow = to_arrow_schema(StructType.fromDDL(RECORDS))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive in batch.column(0):
-                rows = []
-                for record in parse_records(archive.as_py()):
-                    rows.append(record if payloads else (*record[:-1], None))
-                    if len(rows) >= 1000:
-                        yield to_batch(rows, arrow)
-                        rows = []
-                yield to_batch(rows, arrow)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, RECORDS)
+    packed = spark.read.options(**_TEXT).text(path).select(F.col("value").cast("binary"))
+    return _map_records(packed, RECORDS, lambda record: parse_record(record, payloads))
