@@ -6,15 +6,19 @@ scanned with a rolling hash, hits are verified word by word, and every
 document word inside an occurrence of a window counts as hit.
 
 A benchmark of any size works: items are taken in blocks whose windows stay
-under a fixed number, and the documents pass each block's scan in turn.
+under a fixed number.  The documents pass each block's scan in turn, and what
+it found is written before the next one starts, so a worker holds the windows
+of one block only.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +117,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 13, min_sh
         if following is None:
             schema = schema.replace("text binary", "n_words long")
         found = map_rows(found, schema, _scanner(index, last=following is None))
+        if following is not None:
+            found = materialize(found, "scanned-documents")
+            index.unpersist()
         block = following
     n_hit = F.aggregate(
         F.sequence(F.lit(0), F.size("spans") - 1), F.lit(0).cast("long"),
@@ -125,10 +132,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 13, min_sh
         "items", F.col("spans").alias("hit_spans"))
 
 
-def _scanner(index, last: bool):
+@lru_cache(maxsize=1)
+def _block_index(block: Broadcast) -> WindowIndex:
+    """The index of a block, built once per worker."""
+    return WindowIndex(*block.value)
+
+
+def _scanner(index: Broadcast, last: bool):
     """Per-row scan of one block, adding its hits to those of earlier blocks."""
     def make():
-        windows = WindowIndex(*index.value)
+        windows = _block_index(index)
 
         def row(key, text, spans, items):
             words = split_words(text)
