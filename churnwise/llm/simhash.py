@@ -10,7 +10,8 @@ pruned by the whole chain before their full distance is taken.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,9 @@ from churnwise.llm.components import connected_components
 from churnwise.session import materialize
 
 SEGMENTS, WIDTH, CHAIN = 8, 8, 5
+#: Fingerprints of equal key that one task compares with each other.
+CROWD = 4096
+_LINKS = "a long, b long, family int"
 #: Shingle hashes whose bits are summed at once.
 _CHUNK = 1 << 15
 
@@ -93,40 +97,79 @@ def _links_of_run(keys: np.ndarray, prints: np.ndarray, starts: np.ndarray, max_
     return links
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def _narrower(mask: int, parts: int) -> list[int]:
+    """The mask with each of ``parts`` equal shares of its free bits added."""
+    free = [1 << b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(free[i::parts]) for i in range(parts)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int = 4, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` bits, directly or by way of others.
 
     ``prints`` has one column of distinct fingerprints.  They are shuffled by
-    the values of a chain's equal segments.  Runs of equal keys are compared in
-    sorted order; runs longer than a batch are carried on, so none is cut.
+    the values of a chain's equal segments, and those of equal key compared.
+    If more than ``crowd`` share a key, their other bits are cut into
+    ``max_bits`` + 1 parts, of which near fingerprints share one; the part
+    joins the key and they are shuffled again.  So no task compares more than
+    ``crowd`` fingerprints with each other, and no link is lost.
     """
-    combos = chain_keys(max_bits)
-    segment = lambda col, i: F.shiftrightunsigned(col, 64 - WIDTH * (i % SEGMENTS + 1)).bitwiseAND(F.lit(2 ** WIDTH - 1))
-    col, keys = F.col(prints.columns[0]), []
-    for start in range(SEGMENTS):
-        for k, combo in enumerate(combos):
-            key = F.lit(start * len(combos) + k).cast("long")
-            for offset in combo:
-                key = F.shiftleft(key, WIDTH).bitwiseOR(segment(col, start + offset))
-            keys.append(key)
-    width, count = WIDTH * len(combos[0]), len(combos)
-    arrow = to_arrow_schema(StructType.fromDDL("a long, b long"))
+    if crowd < 2 << max_bits:
+        raise ValueError(f"crowd must be at least {2 << max_bits} for {max_bits} bits")
+    spark, name = prints.sparkSession, prints.columns[0]
+    # Each family of keys: the segment its chain starts from, and the bits that are equal.
+    segment = lambda i: (2 ** WIDTH - 1) << (64 - WIDTH * (i % SEGMENTS + 1))
+    families = [(start, sum(segment(start + offset) for offset in combo))
+                for start in range(SEGMENTS) for combo in chain_keys(max_bits)]
+    keys = [F.struct(F.lit(i).alias("family"), F.col(name).bitwiseAND(F.lit(_signed(mask))).alias("value"))
+            for i, (_, mask) in enumerate(families)]
+    rows = prints.select(F.explode(F.array(*keys)).alias("key"), F.col(name).alias("print")).select("key.*", "print")
+    links = []
+    while True:
+        found = materialize(rows.repartition("family", "value").sortWithinPartitions("family", "value").mapInArrow(
+            _comparer([start for start, _ in families], max_bits, crowd), _LINKS), "near-fingerprints")
+        links.append(found.where("family is null").select("a", "b"))
+        # At most one row per family, whose number depends on the settings alone.
+        crowded = sorted(f for f, in found.where("family is not null").select("family").distinct().collect())
+        if not crowded:
+            return reduce(DataFrame.unionByName, links).distinct()
+        split = [(f, families[f][0], mask) for f in crowded for mask in _narrower(families[f][1], max_bits + 1)]
+        families = [(start, mask) for _, start, mask in split]
+        masks = spark.createDataFrame([(f, i, _signed(mask)) for i, (f, _, mask) in enumerate(split)], "family int, next int, mask long")
+        rows = found.join(F.broadcast(masks), "family").select(
+            F.col("next").alias("family"), F.col("a").bitwiseAND(F.col("mask")).alias("value"), F.col("a").alias("print"))
+
+
+def _comparer(starts: list[int], max_bits: int, crowd: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Over rows sorted by key: links within each run of equal keys, or its fingerprints with their family if it is crowded."""
+    arrow = to_arrow_schema(StructType.fromDDL(_LINKS))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = prints = np.array([], dtype=np.int64)
+        first, passed = np.array(starts), None
+        held = np.empty((3, 0), dtype=np.int64)
         for batch in _ended(batches):
             if batch is not None:
-                keys = np.concatenate([keys, batch.column(0).to_numpy()])
-                prints = np.concatenate([prints, batch.column(1).to_numpy()])
-            # The last run may go on in the next batch.
-            cut = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if cut:
-                starts = (keys[:cut] >> width) // count
-                yield to_batch(_links_of_run(keys[:cut], prints[:cut].view(np.uint64), starts, max_bits), arrow)
-                keys, prints = keys[cut:], prints[cut:]
-
-    return (prints.select(F.explode(F.array(*keys)).alias("key"), col.alias("print"))
-            .repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct())
+                held = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
+            if not held.shape[1]:
+                continue
+            new = np.append(True, (held[:2, 1:] != held[:2, :-1]).any(axis=0))
+            begins, runs = np.flatnonzero(new), np.cumsum(new) - 1
+            crowded = np.diff(begins, append=len(new)) > crowd
+            crowded[0] |= passed == held[:2, 0].tolist()
+            # The last run may go on in the next batch; a crowded one need not wait for the rest.
+            end = len(new) if batch is None or crowded[-1] else begins[-1]
+            passed = held[:2, -1].tolist() if crowded[-1] else None
+            apart = crowded[runs[:end]]
+            family, _, prints = held[:, :end]
+            yield to_batch([(p, None, f) for p, f in zip(prints[apart].tolist(), family[apart].tolist())], arrow)
+            near = _links_of_run(runs[:end][~apart], prints[~apart].view(np.uint64), first[family[~apart]], max_bits)
+            yield to_batch([(x, y, None) for x, y in near], arrow)
+            held = held[:, end:]
+
+    return run
 
 
 def _ended(batches: Iterable) -> Iterator:

@@ -11,7 +11,7 @@ import xxhash
 
 from churnwise.llm import suffix_dedup
 from churnwise.llm.components import connected_components
-from churnwise.llm.simhash import keep_one_of_each, link_near_duplicates
+from churnwise.llm.simhash import keep_one_of_each, link_near_duplicates, near_fingerprints
 from churnwise.llm.suffix_dedup import remove_repeats
 
 SCHEMA = "doc_id long, text string, kept_text string, first string"
@@ -96,6 +96,29 @@ def test_simhash_links_match_brute_force(spark):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([*set(group.values()), None, min(group.values())])
 
 
+def test_crowded_keys_lose_no_link(spark):
+    """Hundreds of fingerprints that differ from one another in few bits, so most of them share keys."""
+    rng = random.Random(9)
+    base = rng.getrandbits(64)
+    prints = {base ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(4, 9))}) for _ in range(400)}
+    signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
+    links = near_fingerprints(spark.createDataFrame([(p,) for p in signed], "print long"), crowd=48)
+    got = dict(connected_components(links).collect())
+    near = {p: [q for q in signed if ((p ^ q) & (1 << 64) - 1).bit_count() <= 4] for p in signed}
+    seen = {}
+    for p in signed:  # in order, so each component is named by its smallest
+        todo = [p] if p not in seen else []
+        while todo:
+            q = todo.pop()
+            if q not in seen:
+                seen[q] = p
+                todo += near[q]
+    assert {p: got.get(p, p) for p in signed} == seen
+    assert len(set(seen.values())) < len(signed)
+    with pytest.raises(ValueError):
+        near_fingerprints(links.select("a"), crowd=31)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, j) for j in range(101, 130)] + [(7, 7), (7, 8)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

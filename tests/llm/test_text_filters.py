@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.llm import decontaminate
 from churnwise.llm.decontaminate import find_contamination, remove_contaminated
@@ -152,6 +154,30 @@ def test_archives_store_each_payload_once(spark):
         assert bytes(got[page].payload) == (b"" if page in revisits else data)
 
 
+def test_archives_are_gzip_and_read_in_splits(spark):
+    """Made-up pages, one of them large; the text formats' own split size cuts the archives inside records."""
+    rng = random.Random(6)
+    pages = [(i, "http://a/", rng.randbytes(rng.randrange(3000)).hex()) for i in range(300)] + [(300, "http://a/", "x y\r\n" * 2_000_000)]
+    frame = spark.createDataFrame([*pages, pages[0]], "page_id long, url string, html string").coalesce(2)
+    path = new_output_dir(spark, "archive-test")
+    write_archives(frame, path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        records = read_archives(spark, path)
+        assert records.select(F.spark_partition_id()).distinct().count() > 10
+        got = [(r.page_id, bytes(r.payload).decode()) for r in records.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(got) == sorted([(p, html) for p, _, html in [*pages, pages[0]]])
+    files = spark.read.format("binaryFile").load(path).collect()
+    whole = b"".join(gzip.decompress(bytes(f.content)) for f in files)
+    assert whole.count(b"WARC/1.1\r\nWARC-Type: ") == 302 and whole.endswith(b"\r\n\r\n")
+    empty = new_output_dir(spark, "archive-test")
+    write_archives(frame.limit(0), empty)
+    assert read_archives(spark, empty).count() == 0
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     """Invented texts: a few marker words make a text toxic."""
     rng = random.Random(4)
