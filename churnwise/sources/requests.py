@@ -90,19 +90,11 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(bad_any, "a transaction field has an invalid value")
     )
     checked = parsed.withColumn("reject_reason", reason)
-    accepted = checked.filter(F.col("reject_reason").isNull()).select(
-        "request_id", "as_of", F.posexplode("_txs").alias("tx_index", "_tx"))
-    accepted = accepted.select(
-        "request_id", F.col("tx_index").cast("int"), "as_of",
-        *[_typed(f, F.col("_tx")[f])[0].alias(f) for f in TRANSACTION_FIELDS],
-        F.lit(None).cast("string").alias("reject_reason"),
-    )
-    rejected = checked.filter(F.col("reject_reason").isNotNull()).select(
-        "request_id", F.lit(None).cast("int").alias("tx_index"), "as_of",
-        *[F.lit(None).cast(TRANSACTION[f].dataType).alias(f) for f in TRANSACTION_FIELDS],
-        "reject_reason",
-    )
-    return accepted.unionByName(rejected)
+    # A rejected request yields one row without a transaction, so each body is parsed once.
+    rows = checked.select("request_id", "as_of", "reject_reason", F.posexplode_outer(
+        F.when(F.col("reject_reason").isNull(), F.col("_txs"))).alias("tx_index", "_tx"))
+    return rows.select("request_id", "tx_index", "as_of",
+                       *[_typed(f, F.col("_tx")[f])[0].alias(f) for f in TRANSACTION_FIELDS], "reject_reason")
 
 
 def accepted_transactions(validated: DataFrame) -> DataFrame:

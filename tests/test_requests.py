@@ -49,6 +49,12 @@ def test_valid_and_invalid_requests(spark):
     assert len(out) == 2 + 1 + 8
 
 
+def test_each_body_is_parsed_once(spark, tmp_path, capsys):
+    _requests(spark, [json.dumps({"current_date": "2023-06-01T00:00:00", "transactions": [_tx()]})]).write.parquet(f"{tmp_path}/requests")
+    validate_requests(spark.read.parquet(f"{tmp_path}/requests")).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
 def test_rejections_per_reason(spark, sf001):
     from churnwise.plans import jobs
 
