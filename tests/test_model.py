@@ -51,6 +51,14 @@ def test_planted_signal_is_learned(fitted, table):
     assert auc > 0.9
 
 
+def test_training_rows_are_spread_evenly(spark, table):
+    # People of unequal parts, as joins leave them.
+    uneven = table.withColumn("_part", F.when(F.col("Recency") < 150, 0).otherwise(F.col("Recency"))).repartition(8, "_part")
+    _, rows = training.prepare_rows(uneven.drop("_part"), CFG)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 2 * 400 / spark.sparkContext.defaultParallelism
+
+
 def test_saved_model_scores_identically(spark, fitted, table):
     model, path = fitted
     loaded, info = training.load_model(spark, path)
