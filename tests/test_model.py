@@ -53,10 +53,11 @@ def test_planted_signal_is_learned(fitted, table):
 
 def test_training_rows_are_spread_evenly(spark, table):
     # People of unequal parts, as joins leave them.
-    uneven = table.withColumn("_part", F.when(F.col("Recency") < 150, 0).otherwise(F.col("Recency"))).repartition(8, "_part")
+    many = table.crossJoin(spark.range(50)).drop("id")
+    uneven = many.withColumn("_part", F.when(F.col("Recency") < 150, 0).otherwise(F.col("Recency"))).repartition(8, "_part")
     _, rows = training.prepare_rows(uneven.drop("_part"), CFG)
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 400 and max(sizes) <= 2 * 400 / spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 20_000 and max(sizes) <= 2 * 20_000 / spark.sparkContext.defaultParallelism
 
 
 def test_saved_model_scores_identically(spark, fitted, table):
@@ -118,3 +119,13 @@ def test_absent_inputs_are_filled_before_scoring(spark, fitted, table):
     assert inputs.columns == ["customer_unique_id", *CFG.features]
     assert all(r.payment_type_mode == "unknown" and r.avg_review_score == 0.0 for r in inputs.collect())
     assert training.class_one_probability(model, inputs).count() == 5
+
+
+def test_compared_models_share_one_preparation(spark, table, monkeypatch):
+    from churnwise.models import selection
+
+    prepared, prepare = [], training.prepare_rows
+    monkeypatch.setattr(training, "prepare_rows", lambda *a: prepared.append(a) or prepare(*a))
+    rows = selection.compare_models(table, table, CFG).collect()
+    assert len(prepared) == 1
+    assert {r.model for r in rows} == set(selection.MODEL_NAMES) and len(rows) == 20
