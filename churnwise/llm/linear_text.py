@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,21 +70,36 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     return materialize(rows.select("_id", *columns, found("_text").alias("_found")), "labelled-sample").select("_id", *columns, "_found.*")
 
 
-def _fit_softmax(places: Sequence[np.ndarray], values: Sequence[np.ndarray], target: np.ndarray, classes: int, inputs: int,
+def _gather_rows(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The features of all rows end to end (places, values), and by ascending id each row's begin, length and target.
+
+    Features are copied once, batch by batch, so they are never held twice.
+    """
+    place, value, ids, sizes, target = bytearray(), bytearray(), [], [], []
+    for batch in batches:
+        place += batch.column("places").flatten().to_numpy().data
+        value += batch.column("values").flatten().to_numpy().data
+        ids.append(batch.column("_id").to_numpy(zero_copy_only=False))
+        sizes.append(batch.column("places").value_lengths().to_numpy().astype(np.int64))
+        target.append(batch.column("target").to_numpy().copy())
+    size, order = np.concatenate(sizes), np.argsort(np.concatenate(ids), kind="stable")
+    begin = np.cumsum(size) - size
+    return np.frombuffer(place, np.int32), np.frombuffer(value), begin[order], size[order], np.concatenate(target)[order]
+
+
+def _fit_softmax(place: np.ndarray, value: np.ndarray, begin: np.ndarray, size: np.ndarray, target: np.ndarray, classes: int, inputs: int,
                  steps: int = 1600, max_passes: int = 20, rate: float = 0.5, penalty: float = 0.05, batch: int = 128) -> np.ndarray:
     """Weights (class, input), the intercept last, by gradient steps that shrink per input (AdaGrad).
 
     About ``steps`` batches are seen, in at most ``max_passes`` over the rows.
     The L1 penalty weighs less the more rows there are.
     """
-    ends = np.cumsum([0, *map(len, places)])
-    place, value = np.concatenate(places), np.concatenate(values)
     weights, slopes = np.zeros((inputs + 1, classes)), np.full((inputs + 1, classes), 1e-8)
     rng, sparsity, batches = np.random.default_rng(0), penalty / len(target), -(-len(target) // batch)
     passes = min(max_passes, -(-steps // batches))
     for rows in (r for _ in range(passes) for r in np.array_split(rng.permutation(len(target)), batches)):
-        at = np.concatenate([np.arange(ends[r], ends[r + 1]) for r in rows])
-        owner = np.repeat(np.arange(len(rows)), ends[rows + 1] - ends[rows])
+        at = np.concatenate([np.arange(begin[r], begin[r] + size[r]) for r in rows])
+        owner = np.repeat(np.arange(len(rows)), size[rows])
         used, column = np.unique(place[at], return_inverse=True)
         raw = np.stack([np.bincount(owner, value[at] * w[column], minlength=len(rows)) for w in weights[used].T], axis=1) + weights[-1]
         odds = np.exp(raw - raw.max(axis=1, keepdims=True))
@@ -109,12 +124,11 @@ def fit_classifiers(rows: DataFrame, classes: int, inputs: int = FEATURES) -> di
     labelled sample of bounded size; one Spark job replaces one for each
     gradient step.
     """
-    def fit(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("_id", kind="stable")
-        weights = _fit_softmax(found["places"].tolist(), found["values"].tolist(), found["target"].to_numpy(), classes, inputs)
-        return pd.DataFrame({"model": [key[0]], "weights": [weights.tobytes()]})
+    def fit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _fit_softmax(*_gather_rows(batches), classes, inputs)
+        yield pa.RecordBatch.from_pydict({"model": pa.array([key[0].as_py()], pa.int32()), "weights": [weights.tobytes()]})
 
-    fitted = rows.select("_id", "model", "target", "places", "values").groupBy("model").applyInPandas(fit, "model int, weights binary")
+    fitted = rows.select("_id", "model", "target", "places", "values").groupBy("model").applyInArrow(fit, "model int, weights binary")
     return {model: np.frombuffer(bytes(weights)).reshape(classes, -1) for model, weights in fitted.collect()}
 
 

@@ -8,7 +8,10 @@ import hashlib
 import os
 import random
 import textwrap
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from churnwise.llm import decontaminate
 from churnwise.llm.decontaminate import find_contamination, remove_contaminated
 from churnwise.llm.imatch import compare_fingerprints
 from churnwise.llm.licenses import LICENSES, license_texts, scan_documents
+from churnwise.llm.linear_text import _gather_rows
 from churnwise.llm.mixing import fit_rates, mix_to_targets
 from churnwise.llm.queries import URL_RULES
 from churnwise.llm.toxicity import predict_categories, train_chain
@@ -196,6 +200,22 @@ def test_chain_finds_held_out_toxic_texts(spark):
     assert not any(r.rejected for r in predict_categories(docs, train_chain(docs, known.limit(0))).collect())
 
 
+def test_training_features_are_held_once():
+    def batches():
+        for ids in ([5, 3], [4, 1]):
+            rows = [{"_id": i, "target": i % 2, "places": np.full(100_000 * i, i, np.int32), "values": np.full(100_000 * i, i / 2)} for i in ids]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                {"_id": pa.int64(), "target": pa.int32(), "places": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}))
+
+    tracemalloc.start()
+    place, value, begin, size, target = _gather_rows(batches())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert place[begin].tolist() == [1, 3, 4, 5] and value[begin + size - 1].tolist() == [0.5, 1.5, 2.0, 2.5]
+    assert size.tolist() == [100_000, 300_000, 400_000, 500_000] and target.tolist() == [1, 1, 0, 1]
+    assert peak < 1.7 * (place.nbytes + value.nbytes)
+
+
 def test_rates_reach_the_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.randrange(100), [p := rng.random() ** 3, 1 - p]) for i in range(300)] + [(300, 0, [0.5, 0.5])]
