@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import replace
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_CONFIG
 from churnwise.functions.times import as_timestamp, parse_time
+from churnwise.models import training
 from churnwise.operators import features as feat
 from churnwise.plans import jobs
 from churnwise.session import new_output_dir
@@ -87,3 +89,15 @@ def test_retraining_saves_a_second_version_and_keeps_the_first(spark, sf0001):
     assert (new.training_rows, new.training_churners) == (table.count(), table.where("is_churn = 1").count())
     assert current.training_rows == new.training_rows - -(-new.training_rows // 5)
     assert _rows(jobs.score_customers_batch(spark, sf0001, cfg=CFG)) == before
+
+
+def test_a_missing_current_model_is_trained_beside_the_new_one(spark, sf0001, monkeypatch):
+    both, train = threading.Barrier(2), training.train
+
+    def train_in_company(*args):
+        both.wait(timeout=60)
+        return train(*args)
+
+    monkeypatch.setattr(training, "train", train_in_company)
+    fresh = replace(CFG, boosting=replace(CFG.boosting, rounds=2))
+    assert [r.role for r in jobs.retrain_churn_model(spark, sf0001, fresh).collect()] == ["current", "retrained"]
