@@ -55,19 +55,41 @@ def text_features(text: bytes) -> tuple[list[int], list[float]]:
     return list(found), list(found.values())
 
 
+def pack_features(places: Sequence[int], values: Sequence[float]) -> bytes:
+    """The features of one text in about a third of their size."""
+    return zlib.compress(np.array(values, np.float64).tobytes() + np.array(places, np.int32).tobytes(), 1)
+
+
+def unpack_features(packed: bytes, earlier: Sequence[float] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of packed features, followed by those of further inputs."""
+    data = zlib.decompress(packed)
+    n = len(data) // 12
+    return (np.r_[np.frombuffer(data, np.int32, offset=8 * n), np.arange(FEATURES, FEATURES + len(earlier), dtype=np.int32)],
+            np.r_[np.frombuffer(data, np.float64, n), np.array(earlier, np.float64)])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``columns``, ``places`` and ``values`` (the features) of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
+    """``columns`` and the packed ``features`` of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     Rows with a null label are left out.  The chosen labels are few enough to
     be broadcast, so the documents are scanned but not moved.
     """
     chosen = labels.dropna(subset=[id_col, *columns]).select(F.col(id_col).alias("_id"), *columns)
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    found = F.udf(lambda text: text_features(bytes(text)), "places array<int>, values array<double>")
+    found = F.udf(lambda text: pack_features(*text_features(bytes(text))), "binary")
     rows = docs.select(F.col(id_col).alias("_doc"), utf8(F.col(text_col)).alias("_text")).join(
         F.broadcast(chosen), F.col("_doc") == F.col("_id"))
-    return materialize(rows.select("_id", *columns, found("_text").alias("_found")), "labelled-sample").select("_id", *columns, "_found.*")
+    return materialize(rows.select("_id", *columns, found("_text").alias("features")), "labelled-sample")
+
+
+def _unpack_rows(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of a few rows with ``places`` and ``values`` in place of ``features`` and ``earlier``."""
+    for part in (batch.slice(begin, rows) for batch in batches for begin in range(0, len(batch), rows)):
+        found = [unpack_features(*x) for x in zip(part.column("features").to_pylist(), part.column("earlier").to_pylist())]
+        ends = pa.array(np.cumsum([0, *(len(places) for places, _ in found)]), pa.int32())
+        places, values = (pa.ListArray.from_arrays(ends, np.concatenate(x)) for x in zip(*found))
+        yield pa.RecordBatch.from_pydict({"_id": part.column("_id"), "target": part.column("target"), "places": places, "values": values})
 
 
 def _gather_rows(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,18 +139,19 @@ def _fit_softmax(place: np.ndarray, value: np.ndarray, begin: np.ndarray, size:
 
 
 def fit_classifiers(rows: DataFrame, classes: int, inputs: int = FEATURES) -> dict[int, np.ndarray]:
-    """Logistic regressions, one for each ``model`` among ``rows`` (model, target, places, values).
+    """Logistic regressions, one for each ``model`` among ``rows`` (model, target, features, earlier).
 
+    ``earlier`` holds inputs that follow the packed features.
     Each gives weights by class and input, with the intercept last.  The
     models are fitted side by side, each in one task, since their rows are a
     labelled sample of bounded size; one Spark job replaces one for each
     gradient step.
     """
     def fit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _fit_softmax(*_gather_rows(batches), classes, inputs)
+        weights = _fit_softmax(*_gather_rows(_unpack_rows(batches)), classes, inputs)
         yield pa.RecordBatch.from_pydict({"model": pa.array([key[0].as_py()], pa.int32()), "weights": [weights.tobytes()]})
 
-    fitted = rows.select("_id", "model", "target", "places", "values").groupBy("model").applyInArrow(fit, "model int, weights binary")
+    fitted = rows.select("_id", "model", "target", "features", "earlier").groupBy("model").applyInArrow(fit, "model int, weights binary")
     return {model: np.frombuffer(bytes(weights)).reshape(classes, -1) for model, weights in fitted.collect()}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import map_rows, utf8
-from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer
+from churnwise.llm.linear_text import FEATURES, count_words, labelled_sample, linear_scorer, unpack_features
 from churnwise.session import materialize
 
 
@@ -40,9 +40,9 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str], do
         intercepts[:] = -np.inf
         intercepts[seen] = 0.0
     if len(seen) > 1:
-        vector = F.udf(lambda places, values: SparseVector(FEATURES, dict(zip(places, values))), VectorUDT())
+        vector = F.udf(lambda packed: SparseVector(FEATURES, dict(zip(*(x.tolist() for x in unpack_features(packed))))), VectorUDT())
         model = LogisticRegression(labelCol="_domain", family="multinomial", regParam=0.001, elasticNetParam=1.0, maxIter=15).fit(
-            rows.select("_domain", vector("places", "values").alias("features")))
+            rows.select("_domain", vector("features").alias("features")))
         found = model.coefficientMatrix.toArray()
         weights[seen], intercepts[seen] = found[seen], model.interceptVector.toArray()[seen]
     shared = docs.sparkSession.sparkContext.broadcast((weights, intercepts))

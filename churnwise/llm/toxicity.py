@@ -16,26 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.columns import keyed_texts, map_rows, utf8, without_rows
-from churnwise.llm.linear_text import FEATURES, count_words, fit_classifiers, labelled_sample, linear_scorer
+from churnwise.llm.linear_text import FEATURES, count_words, fit_classifiers, labelled_sample, linear_scorer, unpack_features
 from churnwise.session import materialize
 
 
-def _with_inputs(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add ``_places`` and ``_values``: the features followed by the probabilities of earlier categories."""
-    return rows.withColumns({
-        "_places": F.concat("places", F.array(*[F.lit(FEATURES + i) for i in range(len(inputs))]).cast("array<int>")),
-        "_values": F.concat("values", F.array(*inputs).cast("array<double>"))})
-
-
 def _predict_unseen(judges: dict[int, np.ndarray], spark: SparkSession) -> Column:
     """The probability of each row by the model of its fold, which has not seen it."""
     shared = spark.sparkContext.broadcast({fold: w[1] - w[0] for fold, w in judges.items()})
 
-    def probability(fold, places, values):
-        weights = shared.value[fold]
-        return float(1 / (1 + np.exp(-np.clip(weights[places] @ np.array(values) + weights[-1], -500, 500))))
+    def probability(fold, features, earlier):
+        weights, (places, values) = shared.value[fold], unpack_features(features, earlier)
+        return float(1 / (1 + np.exp(-np.clip(weights[places] @ values + weights[-1], -500, 500))))
 
-    return F.udf(probability, "double")("_fold", "_places", "_values")
+    return F.udf(probability, "double")("_fold", "features", "earlier")
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"), folds: int = 2,
@@ -56,10 +49,10 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] =
             rows = rows.withColumn(f"_p_{category}", F.lit(float(share)))
         else:
             # Model -1 learns from all rows; those of the folds, needed by later categories, from all but their own.
-            inputs = _with_inputs(rows, earlier)
+            inputs = rows.withColumn("earlier", F.array(*earlier).cast("array<double>"))
             others = F.filter(F.sequence(F.lit(-1), F.lit(folds - 1 if category != categories[-1] else -1)), lambda k: k != F.col("_fold"))
             judges = fit_classifiers(inputs.select("_id", F.explode(others).alias("model"), F.col(category).cast("int").alias("target"),
-                                                   F.col("_places").alias("places"), F.col("_values").alias("values")), 2, FEATURES + len(earlier))
+                                                   "features", "earlier"), 2, FEATURES + len(earlier))
             weights = np.diff(judges.pop(-1), axis=0)[0]
             chain.append((float(weights[-1]), weights[:-1].tolist()))
             if judges:

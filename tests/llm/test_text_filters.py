@@ -9,6 +9,7 @@ import os
 import random
 import textwrap
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.llm import decontaminate
+from churnwise.llm.columns import map_rows
 from churnwise.llm.decontaminate import find_contamination, remove_contaminated
 from churnwise.llm.imatch import compare_fingerprints
 from churnwise.llm.licenses import LICENSES, license_texts, scan_documents
-from churnwise.llm.linear_text import _gather_rows
+from churnwise.llm.linear_text import FEATURES, _gather_rows, _unpack_rows, pack_features, text_features
 from churnwise.llm.mixing import fit_rates, mix_to_targets
 from churnwise.llm.queries import URL_RULES
 from churnwise.llm.toxicity import predict_categories, train_chain
@@ -216,6 +218,32 @@ def test_training_features_are_held_once():
     assert peak < 1.7 * (place.nbytes + value.nbytes)
 
 
+def test_features_travel_packed_and_arrive_unchanged():
+    """Invented texts of numbered words."""
+    texts = [" ".join(f"word{j * (i + 1)}" for j in range(300)).encode() for i in range(3)]
+    plain = [text_features(text) for text in texts]
+    packed = [pack_features(*found) for found in plain]
+    assert sum(map(len, packed)) < 0.5 * sum(12 * len(places) for places, _ in plain)
+    batch = pa.RecordBatch.from_pydict({"_id": [1, 2, 3], "target": pa.array([0, 1, 0], pa.int32()), "features": packed, "earlier": [[0.25, i / 3] for i in range(3)]})
+    parts = list(_unpack_rows([batch], rows=2))
+    assert [len(part) for part in parts] == [2, 1]
+    got = [row for part in parts for row in part.to_pylist()]
+    assert [row["places"] for row in got] == [[*places, FEATURES, FEATURES + 1] for places, _ in plain]
+    assert [row["values"] for row in got] == [[*values, 0.25, i / 3] for i, (_, values) in enumerate(plain)]
+
+
+def test_few_rows_of_a_batch_are_python_objects_at_once():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 5000 + str(i) for i in range(8000)]})
+    whole_batches = SimpleNamespace(mapInArrow=lambda run, schema: run)
+    run = map_rows(whole_batches, "size int", lambda: lambda text: (len(text),))
+    tracemalloc.start()
+    sizes = [n for part in run([batch]) for n in part.column(0).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [5000 + len(str(i)) for i in range(8000)]
+    assert peak < 0.4 * batch.nbytes
+
+
 def test_rates_reach_the_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.randrange(100), [p := rng.random() ** 3, 1 - p]) for i in range(300)] + [(300, 0, [0.5, 0.5])]
