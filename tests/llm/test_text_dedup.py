@@ -12,7 +12,8 @@ import xxhash
 from churnwise.llm import suffix_dedup
 from churnwise.llm.components import connected_components
 from churnwise.llm.simhash import keep_one_of_each, link_near_duplicates, near_fingerprints
-from churnwise.llm.suffix_dedup import remove_repeats
+from churnwise.llm.suffix_dedup import cut_passages, remove_repeats
+from churnwise.session import materialize
 
 SCHEMA = "doc_id long, text string, kept_text string, first string"
 
@@ -61,6 +62,23 @@ def test_repeats_of_an_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_passages_are_cut_with_one_python_step_at_a_time(spark, monkeypatch, capsys):
+    """Each further step of a stage keeps another Python process per core in an executor's memory."""
+    steps = {}
+
+    def watch(df, name):
+        df.explain()
+        steps[name] = capsys.readouterr().out.count("MapInArrow")
+        return materialize(df, name)
+
+    monkeypatch.setattr(suffix_dedup, "materialize", watch)
+    passage = " ".join(f"w{i} é" for i in range(26))
+    texts = [f"first {passage} end", f"second {passage}", "short", None]
+    got = cut_passages(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept_text for r in got} == {0: "first end", 1: "second"}
+    assert steps["stretches"] == steps["marked-texts"] == 1
+
+
 def _brute_print(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     if not words:
